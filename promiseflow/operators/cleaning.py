@@ -76,12 +76,12 @@ def _nan_sql(column: str) -> str:
     return f"(CASE WHEN isnan({column}) THEN NULL ELSE {column} END)"
 
 
-def clean_view_sql(table: str, columns: list[tuple[str, str]]) -> str:
-    """DuckDB ``SELECT`` cleaning one raw table; columns are (name, spark type)."""
+def clean_view_sql(table: str, columns: list[tuple[str, str]], parse_dates: bool = True) -> str:
+    """DuckDB ``SELECT`` cleaning one raw table; columns are (name, kind)."""
     parts = []
     for name, kind in columns:
         if kind == "string":
-            expr = parse_date_sql(name) if is_date_name(name) else clean_text_sql(name)
+            expr = parse_date_sql(name) if parse_dates and is_date_name(name) else clean_text_sql(name)
         elif kind == "double":
             expr = _nan_sql(name)
         else:

@@ -98,3 +98,11 @@ BUFFER_DUE_DATE_SQL = f"WITH {date_ctes()}\nSELECT {', '.join(BUFFER_DATE_COLUMN
 DUE_DATES_BOM_SQL = due_dates_sql(bom=True)
 DUE_DATES_DIRECT_SQL = due_dates_sql(bom=False)
 DUE_DATES_NULLS_ZERO_SQL = due_dates_sql(bom=True, nulls="zero")
+
+DUE_DATE_REPORT_SQL = (
+    f"WITH {date_ctes()}\n"
+    "SELECT order_id, item_id, strftime(cr_duedate, '%Y-%m-%d') AS cr_duedate, seq, residual_buffer, "
+    "procurement_buffer, production_buffer, ccr_code_with_max_fol, "
+    "strftime(fol_duedate, '%Y-%m-%d') AS fol_duedate, strftime(buffer_duedate, '%Y-%m-%d') AS buffer_duedate, "
+    "strftime(due_date, '%d-%m-%Y') AS due_date FROM final_dates\n"
+    "ORDER BY seq ASC NULLS LAST, order_id ASC NULLS LAST, item_id ASC NULLS LAST")
