@@ -17,7 +17,7 @@ def nan_to_null(col: Column | str) -> Column:
 
 def is_integer_text(col: Column) -> Column:
     """Optionally signed digits that fit in 64 bits."""
-    return col.rlike(INTEGER_SHAPE) & F.try_cast(col, "bigint").isNotNull()
+    return col.rlike(INTEGER_SHAPE) & col.try_cast("bigint").isNotNull()
 
 
 def is_decimal_text(col: Column) -> Column:

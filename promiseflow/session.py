@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -29,12 +30,43 @@ PLAN_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime SQL settings the plans are tuned for."""
+    """Apply the runtime SQL settings the plans are tuned for; ship the code to executors."""
     for key, value in PLAN_SETTINGS.items():
         spark.conf.set(key, value)
+    ship_code(spark, os.path.dirname(os.path.abspath(__file__)))
     return spark
 
 
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_code(spark: SparkSession, package_dir: str) -> None:
+    """Make a Python package importable in executors, as ``--py-files`` would.
+
+    Steps that run Python in executors (workbook decoding) import this code
+    there. When the package is already importable on the workers nothing is
+    needed; otherwise it is zipped once per application and added with
+    ``addPyFile``.
+    """
+    key = (spark.sparkContext.applicationId, package_dir)
+    if key in _SHIPPED:
+        return
+    _SHIPPED.add(key)
+    name = os.path.basename(package_dir.rstrip("/"))
+    base = work_dir(spark)
+    folder = local_path(base) if base.startswith("file:") or base.startswith("/") else tempfile.mkdtemp()
+    target = f"{folder}/code-{uuid.uuid4().hex[:12]}"
+    os.makedirs(target, exist_ok=True)
+    archive = f"{target}/{name}.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.join(name, os.path.relpath(full, package_dir)))
+    spark.sparkContext.addPyFile(archive)
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
@@ -84,6 +116,14 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile())
 
 
+def list_dirs(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the sub-folders directly inside a folder on the cluster file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -91,5 +131,5 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
-__all__ = ["PLAN_SETTINGS", "configure", "work_dir", "scratch_path", "local_path",
-           "exists", "list_files", "is_dir", "os"]
+__all__ = ["PLAN_SETTINGS", "configure", "ship_code", "work_dir", "scratch_path", "local_path",
+           "exists", "list_files", "list_dirs", "is_dir"]
