@@ -31,7 +31,8 @@ from ..session import configure, scratch_path
 from ..sources.tables import read_tables
 from .due_dates import due_dates, fol_rows, load_clean, write_table
 
-SORT = (F.col("seq").asc_nulls_last(), F.col("order_id").asc_nulls_last(), F.col("item_id").asc_nulls_last())
+def _sort() -> tuple:
+    return (F.col("seq").asc_nulls_last(), F.col("order_id").asc_nulls_last(), F.col("item_id").asc_nulls_last())
 
 REPORT_SCHEMA = ("order_id string, item_id string, cr_duedate string, seq bigint, residual_buffer double, "
                  "procurement_buffer double, production_buffer double, ccr_code_with_max_fol string, "
@@ -139,7 +140,7 @@ def _due(spark, folder, bom=True, nulls="propagate", as_of=None) -> DataFrame:
 
 
 def _due_written(spark, folder, bom, nulls, as_of, output, name) -> DataFrame:
-    return _written(spark, _due(spark, folder, bom, nulls, as_of), output, name).orderBy(*SORT)
+    return _written(spark, _due(spark, folder, bom, nulls, as_of), output, name).orderBy(*_sort())
 
 
 def due_dates_bom(spark: SparkSession, folder: str, as_of: dt.date | None = None,
@@ -179,7 +180,7 @@ def due_date_report(spark: SparkSession, folder: str, as_of: dt.date | None = No
     """Write the report file and return it as read back, in report order."""
     path = write_csv_report(due_date_report_frame(_due(spark, folder, True, "propagate", as_of)),
                             _out(spark, output, "due_date_report"))
-    return spark.read.schema(REPORT_SCHEMA).option("header", True).csv(path).orderBy(*SORT)
+    return spark.read.schema(REPORT_SCHEMA).option("header", True).csv(path).orderBy(*_sort())
 
 
 # Analytics.
