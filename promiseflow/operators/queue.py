@@ -29,6 +29,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import work_dir
+
 MINUTES_PER_DAY = 1440.0
 
 FOL_COLUMNS = ("order_id", "item_id", "cr_duedate", "seq", "plant_code", "ccr_id", "ccr_code",
@@ -94,8 +96,13 @@ def _assign_buckets(rows: DataFrame, queue: str, load: str, buckets: int, accura
 
 
 def _bucketed_sums(rows: DataFrame, queue: str, load: str, exclude_first: bool, inclusive: bool,
-                   buckets: int, accuracy: int) -> DataFrame:
+                   buckets: int, accuracy: int, materialize: bool) -> DataFrame:
     """Adds ``_qsum`` (sum of counted loads) and ``_qnulls`` (counted null loads)."""
+    if materialize:
+        # The rows feed three passes (bounds, bucket totals, final window):
+        # compute them once into the shared checkpoint folder.
+        work_dir(rows.sparkSession)
+        rows = rows.checkpoint(eager=True)
     df = _assign_buckets(rows, queue, load, buckets, accuracy)
     val = F.col(load)
     skip = F.col("_is_first_key") if exclude_first else F.lit(False)
@@ -150,7 +157,8 @@ def _window_sums(rows: DataFrame, queue: str, load: str, exclude_first: bool, in
 
 
 def queue_sums(rows: DataFrame, queue: str, *, load: str = LOAD, exclude_first: bool, inclusive: bool,
-               method: str = "bucketed", buckets: int = 64, accuracy: int = 10000) -> DataFrame:
+               method: str = "bucketed", buckets: int = 64, accuracy: int = 10000,
+               materialize: bool = True) -> DataFrame:
     """Prefix sums of ``load`` along each queue, as ``_qsum`` and ``_qnulls``.
 
     ``inclusive`` counts rows up to and including the current one, otherwise
@@ -162,7 +170,7 @@ def queue_sums(rows: DataFrame, queue: str, *, load: str = LOAD, exclude_first:
         raise ValueError(f"unknown queue method {method!r}")
     if buckets < 1 or buckets & (buckets - 1):
         raise ValueError("buckets must be a power of two")
-    return _bucketed_sums(rows, queue, load, exclude_first, inclusive, buckets, accuracy)
+    return _bucketed_sums(rows, queue, load, exclude_first, inclusive, buckets, accuracy, materialize)
 
 
 def running_fol(load_rows: DataFrame, fol_data: DataFrame, *, nulls: str = "propagate",
