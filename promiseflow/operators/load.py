@@ -54,9 +54,21 @@ def item_ccr_touch_times(item_master: DataFrame, ccr_item_type_map: DataFrame,
             .select(*TOUCH_TIME_COLUMNS))
 
 
+def by_order(df: DataFrame) -> DataFrame:
+    """Hash-partition rows by ``order_id``.
+
+    Every growing join after the route expansion is keyed by ``order_id``
+    first, so partitioning each input once by it lets all those joins and the
+    component aggregate run without further exchanges, and puts the row
+    expansions (route resources, component resources) after the shuffle,
+    spread over all tasks instead of the scan's splits.
+    """
+    return df.repartition("order_id")
+
+
 def route_expansion(order_data: DataFrame, route_details: DataFrame, ccr_master: DataFrame) -> DataFrame:
     """Each open order line expanded into the known resources of its route."""
-    return (order_data.select("order_id", "item_id", "route_id")
+    return (by_order(order_data.select("order_id", "item_id", "route_id"))
             .join(route_details.select("route_id", "ccr_id"), "route_id")
             .join(ccr_master.select("ccr_id", "ccr_code"), "ccr_id")
             .select(*ROUTE_COLUMNS))
@@ -72,8 +84,8 @@ def sequenced_line_rows(t: dict[str, DataFrame]) -> DataFrame:
     seq = t["sequenced_orders"].select("order_id", "item_id", "cr_duedate", "seq", "plant_id")
     items = t["item_master"].select("item_code", "item_type_id")
     plants = t["plant_master"].select("plant_id", "plant_code")
-    lines = (seq.join(items, seq["item_id"] == items["item_code"], "left")
-             .join(plants, "plant_id", "left"))
+    lines = by_order(seq.join(items, seq["item_id"] == items["item_code"], "left")
+                     .join(plants, "plant_id", "left"))
     routes = route_expansion(t["order_data"], t["route_details"], t["ccr_master"]).select(
         "order_id", "route_id", "ccr_id", "ccr_code")
     return (lines.join(routes, "order_id")
@@ -89,7 +101,7 @@ def order_load_direct(t: dict[str, DataFrame]) -> DataFrame:
     ``orderload_on_ccr = pending_ccr_qty / touch_time_in_mins``, null when
     either is null or the touch time is 0.
     """
-    qty = t["order_data"].select("order_id", "item_id", "pending_ccr_qty")
+    qty = by_order(t["order_data"].select("order_id", "item_id", "pending_ccr_qty"))
     return (sequenced_line_rows(t).join(qty, ["order_id", "item_id"], "left")
             .withColumn("orderload_on_ccr", F.try_divide("pending_ccr_qty", "touch_time_in_mins"))
             .select(*DIRECT_COLUMNS))
@@ -106,7 +118,7 @@ def component_load_rows(t: dict[str, DataFrame]) -> DataFrame:
     comp = t["component_allocations"].select("order_id", "item_code", "plant_code", "parent_code",
                                              "batch_id", "order_remaining")
     items = t["item_master"].select("item_code", "item_type_id")
-    return (comp.join(items, "item_code")
+    return (by_order(comp.join(items, "item_code"))
             .join(_type_ccr(t["ccr_item_type_map"], t["ccr_master"]), "item_type_id")
             .where(~F.col("touch_time_in_mins").eqNullSafe(0.0))
             .withColumn("orderload_sfg", F.try_divide("order_remaining", "touch_time_in_mins"))
@@ -132,7 +144,7 @@ def order_load_bom(t: dict[str, DataFrame]) -> DataFrame:
     the touch time is null or 0; the component part is 0.0 when the order has
     none on that resource, so component load off the route is lost.
     """
-    alloc = t["order_allocations"].select("order_id", "item_code", "plant_code", "order_remaining")
+    alloc = by_order(t["order_allocations"].select("order_id", "item_code", "plant_code", "order_remaining"))
     sfg = component_load_by_ccr(t)
     touch = F.col("touch_time_in_mins")
     fg = F.when(touch.isNotNull() & (touch != 0.0),

@@ -9,7 +9,9 @@ count as 0.
 
 Scale: a window partitioned by resource alone runs each queue in one task, and
 there are only a few dozen resources, one of them on most routes. The default
-``method="bucketed"`` is a two-level prefix sum instead:
+``method="auto"`` materialises the load rows once, measures the largest queue,
+and keeps the plain window only while that queue fits one task; beyond that it
+runs a two-level prefix sum:
 
 1. One aggregate per queue gives approximate quantiles of the sort key
    (``seq``; for rows without ``seq``, a monotone code of ``order_id``) and the
@@ -21,7 +23,8 @@ there are only a few dozen resources, one of them on most routes. The default
    x (2 x buckets + 1) rows.
 3. A window per (queue, bucket) finishes the prefix sum inside each range.
 
-``method="window"`` is the plain single-window form, kept for comparison.
+``method="window"`` and ``method="bucketed"`` force either form; both are
+exact and give the same result.
 """
 
 from __future__ import annotations
@@ -96,13 +99,8 @@ def _assign_buckets(rows: DataFrame, queue: str, load: str, buckets: int, accura
 
 
 def _bucketed_sums(rows: DataFrame, queue: str, load: str, exclude_first: bool, inclusive: bool,
-                   buckets: int, accuracy: int, materialize: bool) -> DataFrame:
+                   buckets: int, accuracy: int) -> DataFrame:
     """Adds ``_qsum`` (sum of counted loads) and ``_qnulls`` (counted null loads)."""
-    if materialize:
-        # The rows feed three passes (bounds, bucket totals, final window):
-        # compute them once into the shared checkpoint folder.
-        work_dir(rows.sparkSession)
-        rows = rows.checkpoint(eager=True)
     df = _assign_buckets(rows, queue, load, buckets, accuracy)
     val = F.col(load)
     skip = F.col("_is_first_key") if exclude_first else F.lit(False)
@@ -156,30 +154,58 @@ def _window_sums(rows: DataFrame, queue: str, load: str, exclude_first: bool, in
             .drop("_skip"))
 
 
+def _next_power_of_two(n: int) -> int:
+    p = 1
+    while p < n:
+        p *= 2
+    return p
+
+
 def queue_sums(rows: DataFrame, queue: str, *, load: str = LOAD, exclude_first: bool, inclusive: bool,
-               method: str = "bucketed", buckets: int = 64, accuracy: int = 10000,
-               materialize: bool = True) -> DataFrame:
+               method: str = "auto", buckets: int | None = None, accuracy: int = 10000,
+               materialize: bool = True, window_rows: int = 5_000_000,
+               rows_per_bucket: int = 1_000_000, max_buckets: int = 4096) -> DataFrame:
     """Prefix sums of ``load`` along each queue, as ``_qsum`` and ``_qnulls``.
 
     ``inclusive`` counts rows up to and including the current one, otherwise
     only earlier rows. ``exclude_first`` leaves out the queue's first row.
+
+    ``method="auto"`` materialises the rows once, counts the largest queue and
+    runs the plain window when that queue has at most ``window_rows`` rows
+    (one task can sort it), else the bucketed form with enough buckets for
+    about ``rows_per_bucket`` rows each.
     """
-    if method == "window":
-        return _window_sums(rows, queue, load, exclude_first, inclusive)
-    if method != "bucketed":
+    if method not in ("auto", "bucketed", "window"):
         raise ValueError(f"unknown queue method {method!r}")
-    if buckets < 1 or buckets & (buckets - 1):
+    if buckets is not None and (buckets < 1 or buckets & (buckets - 1)):
         raise ValueError("buckets must be a power of two")
-    return _bucketed_sums(rows, queue, load, exclude_first, inclusive, buckets, accuracy, materialize)
+    if materialize and method != "window":
+        # The rows feed several passes (sizes, bounds, bucket totals, final
+        # window): compute them once into the shared checkpoint folder.
+        work_dir(rows.sparkSession)
+        rows = rows.checkpoint(eager=True)
+    if method == "auto":
+        largest = rows.groupBy(queue).count().agg(F.max("count")).first()[0] or 0
+        if largest <= window_rows:
+            method = "window"
+        else:
+            method = "bucketed"
+            if buckets is None:
+                buckets = min(max_buckets, _next_power_of_two(-(-largest // rows_per_bucket)))
+    if method == "window":
+        return _window_sums(rows, queue, load, exclude_first, inclusive)
+    buckets = buckets or 64
+    return _bucketed_sums(rows, queue, load, exclude_first, inclusive, buckets,
+                          max(accuracy, 20 * buckets))
 
 
 def running_fol(load_rows: DataFrame, fol_data: DataFrame, *, nulls: str = "propagate",
-                method: str = "bucketed", buckets: int = 64) -> DataFrame:
+                method: str = "auto", buckets: int | None = None, **sizing) -> DataFrame:
     """Queue position in minutes per load row, from the resource's opening backlog."""
     if nulls not in ("propagate", "zero"):
         raise ValueError(f"unknown null policy {nulls!r}")
     rows = load_rows.join(fol_data.select("ccr_id", "fol_in_days"), "ccr_id", "left")
-    df = queue_sums(rows, "ccr_id", exclude_first=True, inclusive=True, method=method, buckets=buckets)
+    df = queue_sums(rows, "ccr_id", exclude_first=True, inclusive=True, method=method, buckets=buckets, **sizing)
     opening = F.col("fol_in_days") * F.lit(MINUTES_PER_DAY)
     if nulls == "propagate":
         fol = F.when(F.col("_qnulls") == 0, opening + F.col("_qsum"))
@@ -188,14 +214,15 @@ def running_fol(load_rows: DataFrame, fol_data: DataFrame, *, nulls: str = "prop
     return df.withColumn("fol_on_ccr", fol).select(*FOL_COLUMNS)
 
 
-def running_fol_from_zero(load_rows: DataFrame, *, method: str = "bucketed", buckets: int = 64) -> DataFrame:
+def running_fol_from_zero(load_rows: DataFrame, *, method: str = "auto", buckets: int | None = None,
+                          **sizing) -> DataFrame:
     """Work ahead of each row on its resource code, without an opening backlog.
 
     The sum of all earlier loads of the same ``ccr_code`` queue, nulls skipped,
     0.0 for the first row; rows without a ``ccr_code`` get null.
     """
     df = queue_sums(load_rows, "ccr_code", exclude_first=False, inclusive=False,
-                    method=method, buckets=buckets)
+                    method=method, buckets=buckets, **sizing)
     fol = F.when(F.col("ccr_code").isNotNull(), F.col("_qsum"))
     return df.withColumn("fol_on_ccr", fol).select(*FROM_ZERO_COLUMNS)
 

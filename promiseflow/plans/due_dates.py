@@ -30,28 +30,28 @@ def load_clean(spark: SparkSession, folder: str, tables: Iterable[str] = TABLES)
 
 
 def fol_rows(t: dict[str, DataFrame], bom: bool = True, nulls: str = "propagate",
-             method: str = "bucketed", buckets: int = 64) -> DataFrame:
+             method: str = "auto", buckets: int | None = None) -> DataFrame:
     """Load rows of the chosen mode with their running queue position."""
     return running_fol(order_load(t, bom), t["fol_data"], nulls=nulls, method=method, buckets=buckets)
 
 
 def top_lines(t: dict[str, DataFrame], bom: bool = True, nulls: str = "propagate",
-              method: str = "bucketed", buckets: int = 64) -> DataFrame:
+              method: str = "auto", buckets: int | None = None) -> DataFrame:
     return top_residual_buffer(fol_rows(t, bom, nulls, method, buckets))
 
 
 def fol_dates(t: dict[str, DataFrame], as_of: dt.date, bom: bool = True, nulls: str = "propagate",
-              method: str = "bucketed", buckets: int = 64) -> DataFrame:
+              method: str = "auto", buckets: int | None = None) -> DataFrame:
     return fol_due_date(top_lines(t, bom, nulls, method, buckets), t["item_plant_buffers"], as_of)
 
 
 def buffer_dates(t: dict[str, DataFrame], as_of: dt.date, bom: bool = True, nulls: str = "propagate",
-                 method: str = "bucketed", buckets: int = 64) -> DataFrame:
+                 method: str = "auto", buckets: int | None = None) -> DataFrame:
     return buffer_due_date(fol_dates(t, as_of, bom, nulls, method, buckets), as_of)
 
 
 def due_dates(t: dict[str, DataFrame], as_of: dt.date, bom: bool = True, nulls: str = "propagate",
-              method: str = "bucketed", buckets: int = 64) -> DataFrame:
+              method: str = "auto", buckets: int | None = None) -> DataFrame:
     """Promise date of every sequenced line, sorted by seq (nulls last), order_id, item_id."""
     return final_due_date(buffer_dates(t, as_of, bom, nulls, method, buckets))
 

@@ -71,7 +71,7 @@ def test_queue_never_falls_for_non_negative_loads(spark):
     rows = [r for r in made_up_rows(300, 4) if r[5] is not None]
     df = spark.createDataFrame(rows, SCHEMA)
     fol = spark.createDataFrame([(c, 1.0) for c in range(1, 6)], "ccr_id long, fol_in_days double")
-    got = running_fol(df, fol, buckets=8).collect()
+    got = running_fol(df, fol, method="bucketed", buckets=8).collect()
     by = {}
     for r in got:
         by.setdefault(r.ccr_id, []).append(r)
@@ -84,9 +84,19 @@ def test_queue_never_falls_for_non_negative_loads(spark):
 def test_hot_queue_is_split_across_window_partitions(spark):
     rows = made_up_rows(400, 5)
     df = spark.createDataFrame(rows, SCHEMA)
-    plan = queue_sums(df, "ccr_id", exclude_first=True, inclusive=True, buckets=8)._jdf.queryExecution() \
-        .executedPlan().toString()
+    plan = queue_sums(df, "ccr_id", exclude_first=True, inclusive=True, method="bucketed",
+                      buckets=8)._jdf.queryExecution().executedPlan().toString()
     assert "_bucket" in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    buckets = (queue_sums(df.withColumn("_keep", F.lit(1)), "ccr_id", exclude_first=True, inclusive=True,
-                          buckets=8))
+    buckets = queue_sums(df.withColumn("_keep", F.lit(1)), "ccr_id", exclude_first=True, inclusive=True,
+                         method="bucketed", buckets=8)
     assert buckets.count() == len(rows)
+
+
+def test_auto_switches_to_buckets_past_its_bound(spark):
+    rows = made_up_rows(300, 6)
+    df = spark.createDataFrame(rows, SCHEMA)
+    fol = spark.createDataFrame([(c, 1.0) for c in range(1, 6)], "ccr_id long, fol_in_days double")
+    small = running_fol(df, fol, window_rows=10, rows_per_bucket=20)
+    plain = running_fol(df, fol, method="window")
+    key = lambda x: tuple((v is None, str(v)) for v in x)
+    assert sorted(map(tuple, small.collect()), key=key) == sorted(map(tuple, plain.collect()), key=key)
