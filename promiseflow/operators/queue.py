@@ -32,7 +32,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import work_dir
+from .. import session
 
 MINUTES_PER_DAY = 1440.0
 
@@ -182,8 +182,7 @@ def queue_sums(rows: DataFrame, queue: str, *, load: str = LOAD, exclude_first:
     if materialize and method != "window":
         # The rows feed several passes (sizes, bounds, bucket totals, final
         # window): compute them once into the shared checkpoint folder.
-        work_dir(rows.sparkSession)
-        rows = rows.checkpoint(eager=True)
+        rows = session.materialize(rows, "queue-rows")
     if method == "auto":
         largest = rows.groupBy(queue).count().agg(F.max("count")).first()[0] or 0
         if largest <= window_rows:

@@ -94,6 +94,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df, name: str):
+    """Write ``df`` once as a Parquet table in the shared work folder and read it back.
+
+    Cuts the lineage (a lost executor re-reads files instead of recomputing
+    the plan) and computes the plan in one job, where an eager reliable
+    checkpoint computes it once to count and again to write.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can open the path."""
     if path.startswith("file://"):
@@ -134,5 +147,5 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
-__all__ = ["PLAN_SETTINGS", "configure", "ship_code", "work_dir", "scratch_path", "local_path",
+__all__ = ["PLAN_SETTINGS", "configure", "ship_code", "work_dir", "scratch_path", "materialize", "local_path",
            "exists", "list_files", "list_dirs", "is_dir"]
