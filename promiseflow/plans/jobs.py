@@ -365,3 +365,21 @@ def stage_audit_exports(spark: SparkSession, folder: str, as_of: dt.date | None
     from .audit import export_stages
     t = load_clean(spark, folder, TABLES if bom else DIRECT_TABLES)
     return export_stages(spark, t, _out(spark, output, "stage_audit"), _today(as_of), bom)
+
+
+def due_dates_from_exports(spark: SparkSession, export_folder: str, as_of: dt.date | None = None,
+                           bom: bool = True, output: str | None = None) -> DataFrame:
+    """Promise dates straight from a folder of ``NAME.csv`` / ``NAME.xlsx`` exports.
+
+    The export folder is loaded by name (text preferred over workbooks), typed
+    by the declared schemas, cleaned and run through the same plan as the
+    Parquet tables; the table is written and read back in report order.
+    """
+    from ..operators.cleaning import clean_tables
+    from ..sources.exported import read_exported, typed_exports
+    configure(spark)
+    names = TABLES if bom else DIRECT_TABLES
+    loaded, _ = read_exported(spark, export_folder, names)
+    t = clean_tables(typed_exports(loaded))
+    due = due_dates(t, _today(as_of), bom)
+    return _written(spark, due, output, "due_dates_from_exports").orderBy(*_sort())
