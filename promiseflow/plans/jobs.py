@@ -170,9 +170,8 @@ def due_date_report_frame(due: DataFrame) -> DataFrame:
 
 def write_csv_report(df: DataFrame, path: str) -> str:
     """Delimited text with a header row, replacing any earlier report at ``path``."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-    return path
+    from ..sources.csv import write_csv
+    return write_csv(df, path)
 
 
 def due_date_report(spark: SparkSession, folder: str, as_of: dt.date | None = None,
