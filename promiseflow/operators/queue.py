@@ -203,7 +203,8 @@ def running_fol(load_rows: DataFrame, fol_data: DataFrame, *, nulls: str = "prop
     """Queue position in minutes per load row, from the resource's opening backlog."""
     if nulls not in ("propagate", "zero"):
         raise ValueError(f"unknown null policy {nulls!r}")
-    rows = load_rows.join(fol_data.select("ccr_id", "fol_in_days"), "ccr_id", "left")
+    rows = (load_rows.join(fol_data.select("ccr_id", "fol_in_days"), "ccr_id", "left")
+            .select(*FOL_COLUMNS[:-1]))
     df = queue_sums(rows, "ccr_id", exclude_first=True, inclusive=True, method=method, buckets=buckets, **sizing)
     opening = F.col("fol_in_days") * F.lit(MINUTES_PER_DAY)
     if nulls == "propagate":
@@ -220,7 +221,7 @@ def running_fol_from_zero(load_rows: DataFrame, *, method: str = "auto", buckets
     The sum of all earlier loads of the same ``ccr_code`` queue, nulls skipped,
     0.0 for the first row; rows without a ``ccr_code`` get null.
     """
-    df = queue_sums(load_rows, "ccr_code", exclude_first=False, inclusive=False,
+    df = queue_sums(load_rows.select(*FROM_ZERO_COLUMNS[:-1]), "ccr_code", exclude_first=False, inclusive=False,
                     method=method, buckets=buckets, **sizing)
     fol = F.when(F.col("ccr_code").isNotNull(), F.col("_qsum"))
     return df.withColumn("fol_on_ccr", fol).select(*FROM_ZERO_COLUMNS)
