@@ -158,3 +158,13 @@ def test_due_date_never_before_a_candidate(spark):
     for r in due_dates(example(spark), AS_OF, bom=True).collect():
         for c in (r.cr_duedate, r.fol_duedate, r.buffer_duedate):
             assert c is None or r.due_date >= c
+
+
+def test_zero_policy_never_promises_earlier(spark, data_dir):
+    from promiseflow.plans.due_dates import load_clean
+    t = load_clean(spark, f"{data_dir}/sf0.001")
+    as_of = dt.date(2026, 10, 1)
+    strict = {(r.order_id, r.item_id): r.fol_duedate for r in due_dates(t, as_of).collect()}
+    zero = {(r.order_id, r.item_id): r.fol_duedate for r in due_dates(t, as_of, nulls="zero").collect()}
+    assert strict.keys() == zero.keys()
+    assert all(zero[k] >= v for k, v in strict.items() if v is not None and zero[k] is not None)
