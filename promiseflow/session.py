@@ -36,10 +36,15 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime SQL settings the plans are tuned for; ship the code to executors."""
     for key, value in PLAN_SETTINGS.items():
         spark.conf.set(key, value)
-    ship_code(spark, os.path.dirname(os.path.abspath(__file__)))
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors."""
+    ship_code(spark, os.path.dirname(os.path.abspath(__file__)))
+
+
 _SHIPPED: set[tuple[str, str]] = set()
 
 
@@ -147,5 +152,5 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
-__all__ = ["PLAN_SETTINGS", "configure", "ship_code", "work_dir", "scratch_path", "materialize", "local_path",
+__all__ = ["PLAN_SETTINGS", "configure", "ship_package", "ship_code", "work_dir", "scratch_path", "materialize", "local_path",
            "exists", "list_files", "list_dirs", "is_dir"]
