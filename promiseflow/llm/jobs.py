@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promiseflow.llm import pii, quality_rules
+from promiseflow.llm import byte_bpe, chat, html_extract, pii, quality_rules, token_files
+from promiseflow.session import scratch_path
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,8 +22,42 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     found = pii.find_personal_data(docs).select("doc_id", "pii")
     base = F.filter("pii", lambda s: s["kind"].isin(*pii.BASE))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pii", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id",
-        *(F.size(F.filter("pii", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in pii.BASE),
+        "doc_id", *map(count, pii.BASE),
         F.sha2(pii.span_text(base).cast("binary"), 256).alias("base_sha256"),
         pii.span_text(F.col("pii")).alias("spans"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode every document with the multilingual byte vocabulary, decode it again, and digest both."""
+    ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    encoded = byte_bpe.encode_texts(docs, ranks).select("doc_id", "token_ids")
+    return byte_bpe.decode_ids(encoded, ranks).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_file_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write every document's ids to sequence files and list the documents as read back from them."""
+    words = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    target = scratch_path(spark, "token-files")
+    target = target if ":" in target else f"file://{target}"
+    return token_files.read_documents(token_files.write_token_files(docs, words, target, end_id=1))
+
+
+def chat_report(conversations: DataFrame) -> DataFrame:
+    """Format all conversations for training and list them as read back from the formatted texts."""
+    return chat.conversation_digests(chat.chat_examples(conversations))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
+    return html_extract.extract_main_text(pages)
