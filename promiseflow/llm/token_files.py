@@ -28,7 +28,7 @@ from promiseflow.session import materialize, ship_package
 #: Ids in a sequence, and sequences in a batch of a file.
 LENGTH, BATCH = 2048, 256
 #: Different words whose ids a worker keeps between batches.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _WHITE = re.compile("[ \t\n\r\f\v]+")
 
