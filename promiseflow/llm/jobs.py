@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promiseflow.llm import byte_bpe, chat, html_extract, pii, quality_rules, token_files
+from promiseflow.llm import byte_bpe, chat, decontamination, html_extract, pii, quality_rules, simhash, token_files
 from promiseflow.session import scratch_path
 
 
@@ -61,3 +61,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
     return html_extract.extract_main_text(pages)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that occur in documents, whole or slightly changed."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return decontamination.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the group of near duplicates it belongs to."""
+    return simhash.near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
