@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promiseflow.llm import byte_bpe, chat, decontamination, html_extract, pii, quality_rules, simhash, token_files
+from promiseflow.llm import byte_bpe, chat, decontamination, html_extract, line_dedup, pii, quality_rules, simhash, token_files
 from promiseflow.session import scratch_path
 
 
@@ -72,3 +72,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and the group of near duplicates it belongs to."""
     return simhash.near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def line_dedup_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs)
