@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promiseflow.llm import byte_bpe, chat, decontamination, html_extract, line_dedup, pii, quality_rules, simhash, token_files
+from promiseflow.llm import (byte_bpe, chat, decontamination, html_extract, line_dedup, pii, quality_rules, simhash,
+                             substring_dedup, token_files)
 from promiseflow.session import scratch_path
 
 
@@ -78,3 +79,8 @@ def line_dedup_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat earlier ones."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(docs)
+
+
+def recurring_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty words or more that documents share with earlier ones."""
+    return substring_dedup.repeated_passages(spark.read.parquet(f"{folder}/documents.parquet"))
