@@ -88,9 +88,8 @@ def zero_touch_time_report(t: dict[str, DataFrame], direct_load: DataFrame) -> D
     touch = F.col("touch_time_in_mins")
     bad = (t["ccr_item_type_map"].where(touch.isNull() | (touch == 0.0))
            .groupBy("item_type_id", "ccr_id").agg(F.count(F.lit(1)).alias("bad_rows")))
-    # The bad pairs come from the fixed-size type map.
     affected = (direct_load.select("item_type_id", "ccr_id", "order_id", "item_id")
-                .join(F.broadcast(bad.select("item_type_id", "ccr_id")), ["item_type_id", "ccr_id"], "left_semi")
+                .join(bad.select("item_type_id", "ccr_id"), ["item_type_id", "ccr_id"], "left_semi")
                 .groupBy("item_type_id", "ccr_id")
                 .agg(F.count_distinct(F.struct("order_id", "item_id")).alias("affected_lines")))
     return (bad.join(affected, ["item_type_id", "ccr_id"], "left")

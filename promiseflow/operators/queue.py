@@ -7,24 +7,15 @@ load. Under ``nulls="propagate"`` a missing backlog, or a null load after the
 first row, voids that row and every later one; under ``nulls="zero"`` both
 count as 0.
 
-Scale: a window partitioned by resource alone runs each queue in one task, and
-there are only a few dozen resources, one of them on most routes. The default
-``method="auto"`` materialises the load rows once, measures the largest queue,
-and keeps the plain window only while that queue fits one task; beyond that it
-runs a two-level prefix sum:
-
-1. One aggregate per queue gives approximate quantiles of the sort key
-   (``seq``; for rows without ``seq``, a monotone code of ``order_id``) and the
-   queue's first key. Buckets are contiguous ranges of the sort order, so a
-   hot queue is split into many similar-sized ranges.
-2. One aggregate per (queue, bucket) totals loads and null counts. An
-   exclusive running sum of those totals over the (small) bucket table gives
-   each bucket's offset; it is broadcast back. Its size is bounded by queues
-   x (2 x buckets + 1) rows.
-3. A window per (queue, bucket) finishes the prefix sum inside each range.
-
-``method="window"`` and ``method="bucketed"`` force either form; both are
-exact and give the same result.
+A window per resource would run each queue in one task, and one resource is on
+most routes. So every queue, small or large, is a prefix sum in two levels:
+
+1. The load rows are range-partitioned by resource and the full queue order and
+   written once to the shared work folder with their partition number, so a hot
+   queue covers many partitions, whatever its keys look like.
+2. One aggregate per (queue, partition) totals loads and null counts; a running
+   sum over these few rows gives each partition's offset.
+3. A window per (queue, partition) finishes the sum inside each range.
 """
 
 from __future__ import annotations
@@ -59,49 +50,23 @@ def _sort_key(load: str) -> Column:
         F.col(load).isNull().alias("k6"), F.coalesce(F.col(load), F.lit(0.0)).alias("k7"))
 
 
-def _prefix_code(col: Column) -> Column:
-    """Monotone BIGINT code of a string's first seven UTF-8 bytes."""
-    return F.conv(F.rpad(F.substring(F.hex(col), 1, 14), 14, "0"), 16, 10).cast("bigint")
+def _assign_buckets(rows: DataFrame, queue: str, load: str) -> DataFrame:
+    """Write the rows once in queue order; add their range and whether they tie with the queue's first row."""
+    rows = session.materialize(rows, "load-rows")  # the range partitioning reads them twice
+    df = session.materialize(rows.repartitionByRange(F.col(queue).asc_nulls_last(), *queue_order(load))
+                             .withColumn("_bucket", F.spark_partition_id()), "queue-rows")
+    first = df.groupBy(queue).agg(F.min(_sort_key(load)).alias("_first_key"))
+    # One row per queue: bounded by the number of resources.
+    return df.join(F.broadcast(first), queue, "left").withColumn("_is_first_key", _sort_key(load) == F.col("_first_key"))
 
 
-def _count_below(df: DataFrame, bounds: str, value: Column, out: str, buckets: int) -> DataFrame:
-    """Number of elements of the sorted array ``bounds`` below ``value``.
+def queue_sums(rows: DataFrame, queue: str, *, load: str = LOAD, exclude_first: bool, inclusive: bool) -> DataFrame:
+    """Prefix sums of ``load`` along each queue, as ``_qsum``, and of its nulls, as ``_qnulls``.
 
-    Branch-free binary search: one ``try_element_at`` per level, each level a
-    projection of its own, so the cost per row is log2(buckets) comparisons.
+    ``inclusive`` counts rows up to and including the current one, otherwise
+    only earlier rows. ``exclude_first`` leaves out the queue's first row.
     """
-    df = df.withColumn(out, F.lit(0))
-    step = buckets // 2
-    while step >= 1:
-        probe = F.try_element_at(F.col(bounds), F.col(out) + F.lit(step))
-        df = df.withColumn(out, F.col(out) + F.when(probe < value, F.lit(step)).otherwise(F.lit(0)))
-        step //= 2
-    return df
-
-
-def _assign_buckets(rows: DataFrame, queue: str, load: str, buckets: int, accuracy: int) -> DataFrame:
-    probs = [i / buckets for i in range(1, buckets)]
-    code = _prefix_code(F.col("order_id"))
-    stats = rows.groupBy(queue).agg(
-        F.percentile_approx("seq", probs, accuracy).alias("_seq_bounds"),
-        F.percentile_approx(F.when(F.col("seq").isNull(), code), probs, accuracy).alias("_oid_bounds"),
-        F.min(_sort_key(load)).alias("_first_key"))
-    # One row per queue: bounded by the number of resources.
-    df = rows.join(F.broadcast(stats), queue, "left")
-    df = _count_below(df, "_seq_bounds", F.col("seq"), "_b_seq", buckets)
-    df = _count_below(df, "_oid_bounds", code, "_b_oid", buckets)
-    bucket = (F.when(F.col("seq").isNotNull(), F.col("_b_seq"))
-              .when(F.col("order_id").isNotNull(), F.lit(buckets) + F.col("_b_oid"))
-              .otherwise(F.lit(2 * buckets)))
-    return (df.withColumn("_bucket", bucket)
-            .withColumn("_is_first_key", _sort_key(load) == F.col("_first_key"))
-            .drop("_seq_bounds", "_oid_bounds", "_b_seq", "_b_oid"))
-
-
-def _bucketed_sums(rows: DataFrame, queue: str, load: str, exclude_first: bool, inclusive: bool,
-                   buckets: int, accuracy: int) -> DataFrame:
-    """Adds ``_qsum`` (sum of counted loads) and ``_qnulls`` (counted null loads)."""
-    df = _assign_buckets(rows, queue, load, buckets, accuracy)
+    df = _assign_buckets(rows, queue, load)
     val = F.col(load)
     skip = F.col("_is_first_key") if exclude_first else F.lit(False)
     totals = df.groupBy(queue, "_bucket").agg(
@@ -124,8 +89,8 @@ def _bucketed_sums(rows: DataFrame, queue: str, load: str, exclude_first: bool,
                .withColumn("_off_sum", F.coalesce(F.sum(bsum).over(prev), F.lit(0.0)))
                .withColumn("_off_nulls", F.coalesce(F.sum(bnulls).over(prev), F.lit(0)))
                .select(queue, "_bucket", "_off_sum", "_off_nulls"))
-    # Bounded by queues x (2 x buckets + 1) rows.
-    df = df.join(F.broadcast(offsets), [queue, "_bucket"], "left")
+    # At most one row per queue and partition.
+    df = df.join(offsets, [queue, "_bucket"], "left")
     local = Window.partitionBy(queue, "_bucket").orderBy(*queue_order(load))
     frame = local.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     if exclude_first:
@@ -141,71 +106,13 @@ def _bucketed_sums(rows: DataFrame, queue: str, load: str, exclude_first: bool,
             .drop("_bucket", "_is_first_key", "_first_key", "_off_sum", "_off_nulls", "_skip"))
 
 
-def _window_sums(rows: DataFrame, queue: str, load: str, exclude_first: bool, inclusive: bool) -> DataFrame:
-    w = Window.partitionBy(queue).orderBy(*queue_order(load))
-    frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    skip = (F.row_number().over(w) == 1) if exclude_first else F.lit(False)
-    df = rows.withColumn("_skip", skip)
-    val = F.col(load)
-    counted = F.when(~F.col("_skip"), val)
-    return (df.withColumn("_qsum", F.coalesce(F.sum(counted).over(frame), F.lit(0.0)))
-            .withColumn("_qnulls", F.coalesce(
-                F.sum(F.when(~F.col("_skip") & val.isNull(), 1).otherwise(0)).over(frame), F.lit(0)))
-            .drop("_skip"))
-
-
-def _next_power_of_two(n: int) -> int:
-    p = 1
-    while p < n:
-        p *= 2
-    return p
-
-
-def queue_sums(rows: DataFrame, queue: str, *, load: str = LOAD, exclude_first: bool, inclusive: bool,
-               method: str = "auto", buckets: int | None = None, accuracy: int = 10000,
-               materialize: bool = True, window_rows: int = 5_000_000,
-               rows_per_bucket: int = 1_000_000, max_buckets: int = 4096) -> DataFrame:
-    """Prefix sums of ``load`` along each queue, as ``_qsum`` and ``_qnulls``.
-
-    ``inclusive`` counts rows up to and including the current one, otherwise
-    only earlier rows. ``exclude_first`` leaves out the queue's first row.
-
-    ``method="auto"`` materialises the rows once, counts the largest queue and
-    runs the plain window when that queue has at most ``window_rows`` rows
-    (one task can sort it), else the bucketed form with enough buckets for
-    about ``rows_per_bucket`` rows each.
-    """
-    if method not in ("auto", "bucketed", "window"):
-        raise ValueError(f"unknown queue method {method!r}")
-    if buckets is not None and (buckets < 1 or buckets & (buckets - 1)):
-        raise ValueError("buckets must be a power of two")
-    if materialize and method != "window":
-        # The rows feed several passes (sizes, bounds, bucket totals, final
-        # window): compute them once into the shared checkpoint folder.
-        rows = session.materialize(rows, "queue-rows")
-    if method == "auto":
-        largest = rows.groupBy(queue).count().agg(F.max("count")).first()[0] or 0
-        if largest <= window_rows:
-            method = "window"
-        else:
-            method = "bucketed"
-            if buckets is None:
-                buckets = min(max_buckets, _next_power_of_two(-(-largest // rows_per_bucket)))
-    if method == "window":
-        return _window_sums(rows, queue, load, exclude_first, inclusive)
-    buckets = buckets or 64
-    return _bucketed_sums(rows, queue, load, exclude_first, inclusive, buckets,
-                          max(accuracy, 20 * buckets))
-
-
-def running_fol(load_rows: DataFrame, fol_data: DataFrame, *, nulls: str = "propagate",
-                method: str = "auto", buckets: int | None = None, **sizing) -> DataFrame:
+def running_fol(load_rows: DataFrame, fol_data: DataFrame, *, nulls: str = "propagate") -> DataFrame:
     """Queue position in minutes per load row, from the resource's opening backlog."""
     if nulls not in ("propagate", "zero"):
         raise ValueError(f"unknown null policy {nulls!r}")
     rows = (load_rows.join(fol_data.select("ccr_id", "fol_in_days"), "ccr_id", "left")
             .select(*FOL_COLUMNS[:-1]))
-    df = queue_sums(rows, "ccr_id", exclude_first=True, inclusive=True, method=method, buckets=buckets, **sizing)
+    df = queue_sums(rows, "ccr_id", exclude_first=True, inclusive=True)
     opening = F.col("fol_in_days") * F.lit(MINUTES_PER_DAY)
     if nulls == "propagate":
         fol = F.when(F.col("_qnulls") == 0, opening + F.col("_qsum"))
@@ -214,15 +121,13 @@ def running_fol(load_rows: DataFrame, fol_data: DataFrame, *, nulls: str = "prop
     return df.withColumn("fol_on_ccr", fol).select(*FOL_COLUMNS)
 
 
-def running_fol_from_zero(load_rows: DataFrame, *, method: str = "auto", buckets: int | None = None,
-                          **sizing) -> DataFrame:
+def running_fol_from_zero(load_rows: DataFrame) -> DataFrame:
     """Work ahead of each row on its resource code, without an opening backlog.
 
     The sum of all earlier loads of the same ``ccr_code`` queue, nulls skipped,
     0.0 for the first row; rows without a ``ccr_code`` get null.
     """
-    df = queue_sums(load_rows.select(*FROM_ZERO_COLUMNS[:-1]), "ccr_code", exclude_first=False, inclusive=False,
-                    method=method, buckets=buckets, **sizing)
+    df = queue_sums(load_rows.select(*FROM_ZERO_COLUMNS[:-1]), "ccr_code", exclude_first=False, inclusive=False)
     fol = F.when(F.col("ccr_code").isNotNull(), F.col("_qsum"))
     return df.withColumn("fol_on_ccr", fol).select(*FROM_ZERO_COLUMNS)
 

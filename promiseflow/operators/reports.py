@@ -17,7 +17,8 @@ LATE_COLUMNS = ("order_id", "item_id", "seq", "cr_duedate", "due_date", "slip_da
 
 def ccr_queue_summary(fol_rows: DataFrame) -> DataFrame:
     """Per resource: queue length, lines, total and voided load, opening and final depth."""
-    last = F.max(F.struct(_sort_key("orderload_on_ccr").alias("k"), F.col("fol_on_ccr").alias("fol")))
+    last = F.max(F.struct(_sort_key("orderload_on_ccr").alias("k"), F.col("fol_on_ccr").isNull().alias("void"),
+                          F.col("fol_on_ccr").alias("fol")))  # among equal last rows a voided one is the last
     line = F.when(F.col("order_id").isNotNull() & F.col("item_id").isNotNull(),
                   F.struct("order_id", "item_id"))
     return (fol_rows.groupBy("ccr_id")

@@ -3,7 +3,7 @@
 Read by declared schema -> clean -> order load (direct or bill-of-materials)
 -> running queue per resource -> line maxima and bottleneck -> top residual
 buffer -> buffer join -> load-based and buffer-based dates -> final date.
-The whole job is one lazy Catalyst plan; nothing is collected.
+The load rows are written once on the way, for the queue; no table is collected.
 """
 
 from __future__ import annotations
@@ -29,31 +29,26 @@ def load_clean(spark: SparkSession, folder: str, tables: Iterable[str] = TABLES)
     return clean_tables(read_tables(spark, folder, tables))
 
 
-def fol_rows(t: dict[str, DataFrame], bom: bool = True, nulls: str = "propagate",
-             method: str = "auto", buckets: int | None = None) -> DataFrame:
+def fol_rows(t: dict[str, DataFrame], bom: bool = True, nulls: str = "propagate") -> DataFrame:
     """Load rows of the chosen mode with their running queue position."""
-    return running_fol(order_load(t, bom), t["fol_data"], nulls=nulls, method=method, buckets=buckets)
+    return running_fol(order_load(t, bom), t["fol_data"], nulls=nulls)
 
 
-def top_lines(t: dict[str, DataFrame], bom: bool = True, nulls: str = "propagate",
-              method: str = "auto", buckets: int | None = None) -> DataFrame:
-    return top_residual_buffer(fol_rows(t, bom, nulls, method, buckets))
+def top_lines(t: dict[str, DataFrame], bom: bool = True, nulls: str = "propagate") -> DataFrame:
+    return top_residual_buffer(fol_rows(t, bom, nulls))
 
 
-def fol_dates(t: dict[str, DataFrame], as_of: dt.date, bom: bool = True, nulls: str = "propagate",
-              method: str = "auto", buckets: int | None = None) -> DataFrame:
-    return fol_due_date(top_lines(t, bom, nulls, method, buckets), t["item_plant_buffers"], as_of)
+def fol_dates(t: dict[str, DataFrame], as_of: dt.date, bom: bool = True, nulls: str = "propagate") -> DataFrame:
+    return fol_due_date(top_lines(t, bom, nulls), t["item_plant_buffers"], as_of)
 
 
-def buffer_dates(t: dict[str, DataFrame], as_of: dt.date, bom: bool = True, nulls: str = "propagate",
-                 method: str = "auto", buckets: int | None = None) -> DataFrame:
-    return buffer_due_date(fol_dates(t, as_of, bom, nulls, method, buckets), as_of)
+def buffer_dates(t: dict[str, DataFrame], as_of: dt.date, bom: bool = True, nulls: str = "propagate") -> DataFrame:
+    return buffer_due_date(fol_dates(t, as_of, bom, nulls), as_of)
 
 
-def due_dates(t: dict[str, DataFrame], as_of: dt.date, bom: bool = True, nulls: str = "propagate",
-              method: str = "auto", buckets: int | None = None) -> DataFrame:
+def due_dates(t: dict[str, DataFrame], as_of: dt.date, bom: bool = True, nulls: str = "propagate") -> DataFrame:
     """Promise date of every sequenced line, sorted by seq (nulls last), order_id, item_id."""
-    return final_due_date(buffer_dates(t, as_of, bom, nulls, method, buckets))
+    return final_due_date(buffer_dates(t, as_of, bom, nulls))
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
@@ -65,13 +60,3 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """
     df.write.mode("overwrite").format(fmt).save(path)
     return path
-
-
-def run_due_dates(spark: SparkSession, folder: str, output: str, as_of: dt.date, bom: bool = True,
-                  nulls: str = "propagate") -> DataFrame:
-    """Read, compute and write the due-date table; return it as read back."""
-    tables = TABLES if bom else tuple(n for n in TABLES
-                                      if n not in ("order_allocations", "component_allocations"))
-    t = load_clean(spark, folder, tables)
-    write_table(due_dates(t, as_of, bom, nulls), output)
-    return spark.read.parquet(output)

@@ -179,7 +179,7 @@ def due_date_report(spark: SparkSession, folder: str, as_of: dt.date | None = No
     """Write the report file and return it as read back, in report order."""
     path = write_csv_report(due_date_report_frame(_due(spark, folder, True, "propagate", as_of)),
                             _out(spark, output, "due_date_report"))
-    return spark.read.schema(REPORT_SCHEMA).option("header", True).csv(path).orderBy(*_sort())
+    return spark.read.schema(REPORT_SCHEMA).option("header", True).option("escape", '"').csv(path).orderBy(*_sort())
 
 
 # Analytics.

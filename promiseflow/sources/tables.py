@@ -21,16 +21,21 @@ class DuplicateColumnError(ValueError):
     """Two headers of one table standardise to the same name."""
 
 
-def standardize_columns(df: DataFrame, table: str = "table") -> DataFrame:
-    """Rename every column to its standard name; fail if two collide."""
-    names = [standard_name(c) for c in df.columns]
+def check_headers(headers: list[str], table: str) -> list[str]:
+    """Standard names of a table's headers; fail if two collide. Empty headers name no column."""
     seen: dict[str, str] = {}
-    for original, new in zip(df.columns, names):
-        if new in seen:
+    names = [standard_name(h) for h in headers]
+    for original, new in zip(headers, names):
+        if new and new in seen:
             raise DuplicateColumnError(
                 f"table {table!r}: columns {seen[new]!r} and {original!r} both standardise to {new!r}")
         seen[new] = original
-    return df.toDF(*names)
+    return names
+
+
+def standardize_columns(df: DataFrame, table: str = "table") -> DataFrame:
+    """Rename every column to its standard name; fail if two collide."""
+    return df.toDF(*check_headers(df.columns, table))
 
 
 def check_required(df: DataFrame, table: str) -> None:

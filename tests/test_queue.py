@@ -1,11 +1,11 @@
-"""The two-level prefix sum agrees with a plain window and with a brute force."""
+"""The two-level prefix sum agrees with a brute force."""
 
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from promiseflow.operators.queue import queue_sums, running_fol, running_fol_from_zero
+from promiseflow.operators.queue import _assign_buckets, running_fol, running_fol_from_zero
 
 SCHEMA = ("ccr_id long, ccr_code string, order_id string, item_id string, seq long, orderload_on_ccr double, "
           "cr_duedate date, plant_code string, residual_buffer double")
@@ -46,32 +46,32 @@ def brute_force(rows, fol_days):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_bucketed_matches_brute_force(spark, seed):
+def test_queue_matches_brute_force(spark, seed):
     rows = made_up_rows(400, seed)
     df = spark.createDataFrame(rows, SCHEMA)
     fol = spark.createDataFrame([(1, 2.0), (2, 0.5), (3, None), (4, 1.0)], "ccr_id long, fol_in_days double")
     expected = brute_force(rows, {1: 2.0, 2: 0.5, 4: 1.0})
-    for method, buckets in (("bucketed", 8), ("bucketed", 64), ("window", 1)):
-        got = running_fol(df, fol, method=method, buckets=buckets).select(
-            "ccr_id", "order_id", "item_id", "seq", "orderload_on_ccr", "fol_on_ccr").collect()
-        got = sorted(map(tuple, got), key=lambda x: tuple((v is None, str(v)) for v in x))
-        # Rows tied on every ordering column may exchange values; compare the multiset per key.
-        assert got == expected, method
+    got = running_fol(df, fol).select("ccr_id", "order_id", "item_id", "seq", "orderload_on_ccr", "fol_on_ccr").collect()
+    # Rows tied on every ordering column may exchange values; compare the multiset per key.
+    assert sorted(map(tuple, got), key=lambda x: tuple((v is None, str(v)) for v in x)) == expected
 
 
-def test_from_zero_matches_window(spark):
-    rows = made_up_rows(300, 3)
-    df = spark.createDataFrame(rows, SCHEMA)
-    a = sorted(map(tuple, running_fol_from_zero(df, method="bucketed", buckets=16).collect()), key=str)
-    b = sorted(map(tuple, running_fol_from_zero(df, method="window").collect()), key=str)
-    assert a == b
+def test_from_zero_counts_the_work_ahead(spark):
+    rows = [r for r in dict.fromkeys(made_up_rows(300, 3))]
+    got = {tuple(r)[:3]: r.fol_on_ccr for r in running_fol_from_zero(spark.createDataFrame(rows, SCHEMA))
+           .select("ccr_id", "order_id", F.struct("item_id", "seq", "orderload_on_ccr"), "fol_on_ccr").collect()}
+    order = sorted(rows, key=lambda r: ((r[4] is None, r[4] or 0), r[2], r[3], (r[5] is None, r[5] or 0.0)))
+    ahead = {}
+    for r in order:
+        assert got[r[0], r[2], (r[3], r[4], r[5])] == ahead.get(r[0], 0.0)
+        ahead[r[0]] = ahead.get(r[0], 0.0) + (r[5] or 0.0)
 
 
 def test_queue_never_falls_for_non_negative_loads(spark):
     rows = [r for r in made_up_rows(300, 4) if r[5] is not None]
     df = spark.createDataFrame(rows, SCHEMA)
     fol = spark.createDataFrame([(c, 1.0) for c in range(1, 6)], "ccr_id long, fol_in_days double")
-    got = running_fol(df, fol, method="bucketed", buckets=8).collect()
+    got = running_fol(df, fol).collect()
     by = {}
     for r in got:
         by.setdefault(r.ccr_id, []).append(r)
@@ -81,22 +81,16 @@ def test_queue_never_falls_for_non_negative_loads(spark):
         assert all(a <= b for a, b in zip(values, values[1:]))
 
 
-def test_hot_queue_is_split_across_window_partitions(spark):
-    rows = made_up_rows(400, 5)
-    df = spark.createDataFrame(rows, SCHEMA)
-    plan = queue_sums(df, "ccr_id", exclude_first=True, inclusive=True, method="bucketed",
-                      buckets=8)._jdf.queryExecution().executedPlan().toString()
-    assert "_bucket" in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    buckets = queue_sums(df.withColumn("_keep", F.lit(1)), "ccr_id", exclude_first=True, inclusive=True,
-                         method="bucketed", buckets=8)
-    assert buckets.count() == len(rows)
-
-
-def test_auto_switches_to_buckets_past_its_bound(spark):
-    rows = made_up_rows(300, 6)
-    df = spark.createDataFrame(rows, SCHEMA)
-    fol = spark.createDataFrame([(c, 1.0) for c in range(1, 6)], "ccr_id long, fol_in_days double")
-    small = running_fol(df, fol, window_rows=10, rows_per_bucket=20)
-    plain = running_fol(df, fol, method="window")
-    key = lambda x: tuple((v is None, str(v)) for v in x)
-    assert sorted(map(tuple, small.collect()), key=key) == sorted(map(tuple, plain.collect()), key=key)
+def test_hot_queue_without_positions_is_split(spark):
+    # Made-up rows of one resource, all without seq and with ids that start alike.
+    rows = [(1, "C1", f"SO00000000{i:05d}", "FG1", None, 1.0, None, "P1", 0.5) for i in range(3000)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = _assign_buckets(spark.createDataFrame(rows, SCHEMA), "ccr_id", "orderload_on_ccr")
+        sizes = [r["count"] for r in df.groupBy("_bucket").count().collect()]
+        fol = spark.createDataFrame([(1, 0.0)], "ccr_id long, fol_in_days double")
+        got = running_fol(spark.createDataFrame(rows, SCHEMA), fol).orderBy("order_id").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(sizes) > 3 and max(sizes) < 1500
+    assert [r.fol_on_ccr for r in got] == [float(i) for i in range(3000)]

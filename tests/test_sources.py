@@ -8,6 +8,10 @@ from promiseflow.schemas import MissingColumnError, SCHEMAS
 from promiseflow.sources.csv import scan_csv, write_csv
 from promiseflow.sources.exported import typed_exports
 from promiseflow.sources.tables import read_table
+from promiseflow.schemas import REQUIRED_COLUMNS
+from promiseflow.sources.csv import scan_csv
+from promiseflow.sources.exported import typed_exports
+from promiseflow.sources.tables import DuplicateColumnError
 
 
 def test_missing_required_column_names_table_and_column(spark, data_dir):
@@ -36,3 +40,18 @@ def test_text_exports_type_back_to_the_tables(spark, data_dir):
     a = sorted(map(tuple, clean_frame(typed).collect()), key=str)
     b = sorted(map(tuple, clean_frame(src).collect()), key=str)
     assert a == b
+
+
+def test_headers_that_collide_stop_the_read(spark, tmp_path):
+    for header in ("Plant_Name,plant_name", "a,a"):
+        (tmp_path / "plant_master.csv").write_text(f"{header}\n1,2\n")
+        with pytest.raises(DuplicateColumnError, match="plant_master"):
+            scan_csv(spark, str(tmp_path / "plant_master.csv"))
+
+
+def test_whole_numbers_written_as_decimals_are_read(spark):
+    columns = {c: "x" for c in REQUIRED_COLUMNS.get("route_details", ())}
+    row = {**columns, "route_id": "1.0", "ccr_id": "7", "step_no": "2.5"}
+    table = spark.createDataFrame([tuple(row.values())], ", ".join(f"{c} string" for c in row))
+    out = typed_exports({"route_details": table})["route_details"].first()
+    assert (out.route_id, out.ccr_id, out.step_no) == (1, 7, None)

@@ -6,7 +6,6 @@ every load, queue position and date can be checked by hand.
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from promiseflow.operators.cleaning import clean_tables
@@ -87,10 +86,9 @@ def test_bom_mode(spark):
     }
 
 
-@pytest.mark.parametrize("method", ["bucketed", "window"])
-def test_queue_positions(spark, method):
+def test_queue_positions(spark):
     t = example(spark)
-    fol = running_fol(order_load_direct(t), t["fol_data"], method=method, buckets=4)
+    fol = running_fol(order_load_direct(t), t["fol_data"])
     got = {(r.order_id, r.ccr_code): r.fol_on_ccr for r in fol.collect()}
     assert got == {("O1", "CUT"): 1440.0, ("O1", "WELD"): 2880.0, ("O2", "CUT"): 2880.0,
                    ("O2", "PAINT"): 720.0, ("O3", "CUT"): 5760.0, ("O3", "WELD"): 8640.0}
