@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from promiseflow.llm import words as W
@@ -25,6 +26,8 @@ SIMILARITY = 0.8
 LEAST_WORDS = 5
 #: Cells that count words by hash, in this many chunks: 16 MB at any corpus size.
 CELLS, CHUNKS = 1 << 24, 64
+#: Lists of lines up to so many numbers (16 MB) are broadcast; longer ones are joined by a shuffle.
+SMALL = 2_000_000
 
 
 def _lines(column: pa.Array) -> tuple[W.Words, np.ndarray, np.ndarray]:
@@ -39,10 +42,9 @@ def _lines(column: pa.Array) -> tuple[W.Words, np.ndarray, np.ndarray]:
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each cell is hit by the words of a task."""
     total = np.zeros(CELLS, np.uint32)
-    for batch in W.pieces(batches, "text", 16 << 20):
+    for batch in W.pieces(batches, "text"):
         words, _, _ = _lines(batch.column(0))
-        cells, count = np.unique(words.code >> np.uint64(40), return_counts=True)
-        total[cells] += count.astype(np.uint32)
+        np.add.at(total, words.code >> np.uint64(40), 1)
     yield from _chunks(total, range(CHUNKS))
 
 
@@ -91,12 +93,16 @@ def word_ranks(docs: DataFrame) -> np.ndarray:
 def line_sets(docs: DataFrame, ranks: np.ndarray, similarity: float = SIMILARITY) -> DataFrame:
     """One row per line with enough words: doc_id, line, code of its word set, and its prefix.
 
-    ``words`` holds 32-bit codes of the set, rarest word first; ``prefix`` the
-    places of the prefix words that occur more than once in the corpus.
+    ``words`` holds the set in codes of three bytes, rarest word first; ``prefix``
+    code and place of those prefix words that occur more than once in the corpus.
+    ``sketch`` has a bit set for each of 256 groups that holds an odd number of the
+    words, so two sets differ in at least as many words as their sketches in bits.
+    All three are empty for a set that the same task has met before.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: set[int] = set()
         for batch in W.pieces(batches, "text"):
             words, line, first = _lines(batch.column(1))
             rank = shared.value[words.code >> np.uint64(40)]
@@ -110,35 +116,100 @@ def line_sets(docs: DataFrame, ranks: np.ndarray, similarity: float = SIMILARITY
             start, size = start[size >= LEAST_WORDS], size[size >= LEAST_WORDS]
             if not len(start):
                 continue
-            short = code.astype(np.uint32)
+            short = np.ascontiguousarray((code & np.uint64(0xFFFFFF)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3])
+            key = (code >> np.uint64(32)).view(np.int64) << 32
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(W.mix(code))])
-            prefix = [np.flatnonzero(rank[a:a + n - math.ceil(similarity * n - 1e-9) + 1] > 1).astype(np.int32)
-                      for a, n in zip(start.tolist(), size.tolist(), strict=True)]
+            whole = (total[start + size] - total[start]).view(np.int64)
+            odd = np.zeros((len(start), 256), np.uint8)
+            own = np.repeat(np.arange(len(start)), size)
+            np.add.at(odd, (own, (code >> np.uint64(24) & np.uint64(255))[np.arange(len(own)) + np.repeat(start - np.cumsum(size) + size, size)]), 1)
+            odd = np.packbits(odd & 1, axis=1)
+            sets, prefixes, sketches = [], [], []
+            for i, (one, a, n) in enumerate(zip(whole.tolist(), start.tolist(), size.tolist(), strict=True)):
+                stop = a + n - math.ceil(similarity * n - 1e-9) + 1
+                places = np.flatnonzero(rank[a:stop] > 1) if one not in met else ()
+                sets.append(short[a:a + n].tobytes() if len(places) else b"")
+                prefixes.append(key[a + places] | places if len(places) else ())
+                sketches.append(odd[i].tobytes() if len(places) else b"")
+                met.add(one)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row[start])), pa.array(line[start] - first[row[start]], pa.int64()),
-                 pa.array((total[start + size] - total[start]).view(np.int64)),
-                 pa.array([short[a:a + n].tobytes() for a, n in zip(start.tolist(), size.tolist(), strict=True)], pa.binary()),
-                 pa.array(prefix, pa.list_(pa.int32()))],
-                ["doc_id", "line", "code", "words", "prefix"])
+                 pa.array(whole), pa.array(sets, pa.binary()), pa.array(prefixes, pa.list_(pa.int64())),
+                 pa.array(sketches, pa.binary()), pa.array(size, pa.int64())],
+                ["doc_id", "line", "code", "words", "prefix", "sketch", "size"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        found, f"doc_id {dict(docs.dtypes)['doc_id']}, line bigint, code bigint, words binary, prefix array<int>")
+        found, f"doc_id {dict(docs.dtypes)['doc_id']}, line bigint, code bigint, words binary, prefix array<bigint>, sketch binary, size bigint")
 
 
-def _matched(similarity: float):
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """Rows of equal first column, which come together; groups of one are left out."""
+    held: list[tuple] = []
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if held and held[0][0] != row[0]:
+                if len(held) > 1:
+                    yield held
+                held = []
+            held.append(row)
+    if len(held) > 1:
+        yield held
+
+
+def _open(size: np.ndarray, place: np.ndarray, a: np.ndarray, b: np.ndarray | int, similarity: float) -> np.ndarray:
+    """Whether length and the shared word's position leave room for rows ``a`` and ``b`` to match."""
+    need = np.ceil(similarity / (1 + similarity) * (size[a] + size[b]) - 1e-9)
+    most = np.minimum(size[a] - place[a], size[b] - place[b]) + np.minimum(place[a], place[b])
+    return (most >= need) & (np.minimum(size[a], size[b]) >= similarity * np.maximum(size[a], size[b]) - 1e-9)
+
+
+def _promising(similarity: float):
+    """Rows of each bucket that may match another by length, position and sketch; buckets come together."""
+    def within(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        key, place, size = (rows[c].to_numpy() for c in ("key", "place", "size"))
+        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(-1, 4)
+        at = np.arange(len(key))
+        since = at - np.maximum.accumulate(np.where(np.diff(key, prepend=key[:1] ^ 1) != 0, at, 0))
+        keep = np.zeros(len(key), bool)
+        back, b = 1, np.flatnonzero(since)
+        while len(b):  # all rows with the one so many places before them
+            near = b[_open(size, place, b - back, b, similarity)]
+            apart = np.bitwise_count(sketch[near - back] ^ sketch[near]).sum(1, dtype=np.int64)
+            near = near[apart <= (1 - similarity) / (1 + similarity) * (size[near - back] + size[near]) + 1e-9]
+            keep[near] = keep[near - back] = True
+            back += 1
+            b = b[since[b] >= back]
+        yield from rows.select(["key", "doc_id", "line", "place"]).filter(pa.array(keep)).to_batches()
+
+    def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = None
+        for batch in batches:
+            new = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([rows, new]) if rows is not None else new
+            key = rows["key"].to_numpy()
+            last = int(np.searchsorted(key, key[-1])) if len(key) else 0
+            if last:
+                yield from within(rows.slice(0, last))
+                rows = rows.slice(last)
+        if rows is not None and len(rows):
+            yield from within(rows)
+
+    return promising
+
+
+def _matched(similarity: float, kind: pa.DataType):
     """Lines of each bucket that match an earlier line of it; buckets come together, in corpus order."""
     def later(rows: list[tuple]) -> Iterator[tuple]:
-        sets = [np.frombuffer(r[4], np.uint32) for r in rows]
-        size = np.array([len(s) for s in sets])
+        size = np.array([len(r[4]) // 3 for r in rows])
         place = np.array([r[3] for r in rows])
         ends = np.concatenate([[0], np.cumsum(size)])
-        every = np.concatenate(sets)
+        every = np.frombuffer(b"".join(r[4] for r in rows), np.uint8).reshape(-1, 3) @ np.array([1, 1 << 8, 1 << 16])
         for b in range(1, len(rows)):
             need = np.ceil(similarity / (1 + similarity) * (size[:b] + size[b]) - 1e-9)
-            # What follows the shared word, and the word itself, must be enough.
-            open_ = np.minimum(size[:b] - place[:b], size[b] - place[b]) + np.minimum(place[:b], place[b]) >= need
-            near = np.flatnonzero(open_ & (np.minimum(size[:b], size[b]) >= similarity * np.maximum(size[:b], size[b]) - 1e-9))
-            own = np.sort(sets[b])
+            near = np.flatnonzero(_open(size, place, np.arange(b), b, similarity))
+            if not len(near):
+                continue
+            own = np.sort(every[ends[b]:ends[b + 1]])
             for at in range(0, len(near), 256):
                 some = near[at:at + 256]
                 if len(some) < 8:
@@ -152,40 +223,34 @@ def _matched(similarity: float):
                     break
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-        for batch in batches:
-            found = []
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if held and held[0][0] != row[0]:
-                    if len(held) > 1:
-                        found += later(held)
-                    held = []
-                held.append(row)
-            yield _pairs(found, batch)
-        if len(held) > 1:
-            yield _pairs(list(later(held)), batch)
-
-    def _pairs(found: list[tuple], like: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([d for d, _ in found], like.schema.field(1).type),
-                                           pa.array([n for _, n in found], pa.int64())], ["doc_id", "line"])
+        for rows in _groups(batches):
+            if found := list(later(rows)):
+                yield pa.RecordBatch.from_arrays([pa.array([d for d, _ in found], kind), pa.array([n for _, n in found], pa.int64())],
+                                                 ["doc_id", "line"])
 
     return matched
 
 
+def _small(table: DataFrame, numbers: int) -> DataFrame:
+    """Mark a table to be sent whole to the other side of a join if it is small enough."""
+    return F.broadcast(table) if numbers <= SMALL else table
+
+
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """doc_id and line (from 0) of every line that an earlier one matches; order is by doc_id, then line."""
     ship_package(docs.sparkSession)
     lines = materialize(line_sets(docs, word_ranks(docs), similarity), "line-sets")
-    # Equal sets first: only the first line of each goes on.
-    first = materialize(lines.groupBy("code").agg(F.min(F.struct("doc_id", "line")).alias("first")), "first-lines")
-    placed = lines.select("doc_id", "line", "code").join(first, "code")
-    equal = placed.where("struct(doc_id, line) > first").select("doc_id", "line")
-    several = lines.where(F.size("prefix") > 0).join(
-        first.select("code", "first.*"), ["code", "doc_id", "line"], "left_semi")
-    dealt = several.select(F.explode("prefix").alias("place"), "doc_id", "line", "words").select(
-        F.substring("words", F.col("place") * 4 + 1, F.lit(4)).alias("key"), "doc_id", "line", "place", "words")
-    near = (dealt.repartition("key").sortWithinPartitions("key", "doc_id", "line")
-            .mapInArrow(_matched(similarity), f"doc_id {dict(docs.dtypes)['doc_id']}, line bigint"))
+    first = lines.groupBy("code").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    equal = lines.select("doc_id", "line", "code").join(first, "code").where("struct(doc_id, line) > first").select("doc_id", "line")
+    kind, doc = to_arrow_type(docs.schema["doc_id"].dataType), dict(docs.dtypes)["doc_id"]
+    dealt = lines.select(F.explode("prefix").alias("prefix"), "doc_id", "line", "sketch", "size").select(
+        F.shiftright("prefix", 32).alias("key"), "doc_id", "line", F.col("prefix").bitwiseAND(0xFFFFFFFF).alias("place"), "sketch", "size")
+    some = materialize(dealt.repartition("key").sortWithinPartitions("key").mapInArrow(
+        _promising(similarity), f"key bigint, doc_id {doc}, line bigint, place bigint"), "promising-lines")
+    # Only these rows are dealt again with their whole sets.
+    near = (_small(some, some.count()).join(lines.select("doc_id", "line", "words").where("words <> x''"), ["doc_id", "line"])
+            .select("key", "doc_id", "line", "place", "words").repartition("key").sortWithinPartitions("key", "doc_id", "line")
+            .mapInArrow(_matched(similarity, kind), f"doc_id {doc}, line bigint"))
     return equal.union(near).distinct()
 
 
@@ -198,6 +263,8 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     without one stay whole. Other columns stay, but one named n_removed is replaced.
     """
     gone = repeated_lines(docs, similarity).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_gone"))
+    gone = materialize(gone, "repeated-lines")
+    gone = _small(gone, gone.agg(F.sum(F.size("_gone") + 2)).first()[0] or 0)
     rows = docs.drop("n_removed").join(gone, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
     others = [c for c in rows.columns if c not in ("text", "_gone")]
 
