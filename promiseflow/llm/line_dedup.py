@@ -8,14 +8,12 @@ candidates, and the sets decide. A line goes if any earlier line matches it.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from promiseflow.llm import words as W
@@ -90,14 +88,43 @@ def word_ranks(docs: DataFrame) -> np.ndarray:
     return ranks
 
 
+def _sketches(row: np.ndarray, short: np.ndarray, rows: int) -> np.ndarray:
+    """256 bits per row, each set if an odd number of the row's words fall into its group.
+
+    Two sets differ in at least as many words as their sketches in bits.
+    """
+    odd = np.bincount(row * 256 + (short & 255), minlength=rows * 256).astype(np.uint8) & 1
+    return np.packbits(odd.reshape(-1, 256), axis=1)
+
+
+def _binary(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A binary column whose values of the given sizes follow each other in ``data``."""
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def _bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a binary column without nulls, and the size of each value."""
+    whole = pa.concat_arrays(column.cast(pa.large_binary()).chunks)
+    ends = np.frombuffer(whole.buffers()[1], np.int64)[whole.offset:whole.offset + len(whole) + 1]
+    return np.frombuffer(whole.buffers()[2], np.uint8)[ends[0]:ends[-1]], np.diff(ends)
+
+
+def _order(line: np.ndarray, rank: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """Sorts by line, rank and code; by one packed number where the bits left for the code tell all words apart."""
+    bits = int(line[-1]).bit_length() if len(line) else 0
+    packed = (line.astype(np.uint64) << np.uint64(63 - bits) << np.uint64(1)) | (rank.astype(np.uint64) << np.uint64(56 - bits)) | (code >> np.uint64(8 + bits))
+    order = np.argsort(packed)
+    same = packed[order[1:]] == packed[order[:-1]]
+    return order if (code[order[1:]] == code[order[:-1]])[same].all() else np.lexsort((code, rank, line))
+
+
 def line_sets(docs: DataFrame, ranks: np.ndarray, similarity: float = SIMILARITY) -> DataFrame:
     """One row per line with enough words: doc_id, line, code of its word set, and its prefix.
 
     ``words`` holds the set in codes of three bytes, rarest word first; ``prefix``
     code and place of those prefix words that occur more than once in the corpus.
-    ``sketch`` has a bit set for each of 256 groups that holds an odd number of the
-    words, so two sets differ in at least as many words as their sketches in bits.
-    All three are empty for a set that the same task has met before.
+    Both are empty for a set that the same task has met before.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
@@ -106,127 +133,135 @@ def line_sets(docs: DataFrame, ranks: np.ndarray, similarity: float = SIMILARITY
         for batch in W.pieces(batches, "text"):
             words, line, first = _lines(batch.column(1))
             rank = shared.value[words.code >> np.uint64(40)]
-            order = np.lexsort((words.code, rank, line))
+            order = _order(line, rank, words.code)
             line, code, rank, row = line[order], words.code[order], rank[order], words.row[order]
             new = np.ones(len(line), bool)
             new[1:] = (line[1:] != line[:-1]) | (code[1:] != code[:-1])
+            new &= np.bincount(line, new)[line] >= LEAST_WORDS if len(line) else new
             line, code, rank, row = line[new], code[new], rank[new], row[new]
             start = np.flatnonzero(np.diff(line, prepend=-1))
-            size = np.diff(np.append(start, len(line)))
-            start, size = start[size >= LEAST_WORDS], size[size >= LEAST_WORDS]
             if not len(start):
                 continue
-            short = np.ascontiguousarray((code & np.uint64(0xFFFFFF)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3])
-            key = (code >> np.uint64(32)).view(np.int64) << 32
-            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(W.mix(code))])
-            whole = (total[start + size] - total[start]).view(np.int64)
-            odd = np.zeros((len(start), 256), np.uint8)
+            size = np.diff(np.append(start, len(line)))
+            whole = np.add.reduceat(W.mix(code), start).view(np.int64)
+            fresh = np.zeros(len(start), bool)
+            for i, one in enumerate(whole.tolist()):
+                if one not in met:
+                    met.add(one)
+                    fresh[i] = True
             own = np.repeat(np.arange(len(start)), size)
-            np.add.at(odd, (own, (code >> np.uint64(24) & np.uint64(255))[np.arange(len(own)) + np.repeat(start - np.cumsum(size) + size, size)]), 1)
-            odd = np.packbits(odd & 1, axis=1)
-            sets, prefixes, sketches = [], [], []
-            for i, (one, a, n) in enumerate(zip(whole.tolist(), start.tolist(), size.tolist(), strict=True)):
-                stop = a + n - math.ceil(similarity * n - 1e-9) + 1
-                places = np.flatnonzero(rank[a:stop] > 1) if one not in met else ()
-                sets.append(short[a:a + n].tobytes() if len(places) else b"")
-                prefixes.append(key[a + places] | places if len(places) else ())
-                sketches.append(odd[i].tobytes() if len(places) else b"")
-                met.add(one)
+            place = np.arange(len(line)) - start[own]
+            prefix = (place <= (size - np.ceil(similarity * size - 1e-9))[own]) & (rank > 1) & fresh[own]
+            dealt = np.bincount(own[prefix], minlength=len(start))
+            short = (code & np.uint64(0xFFFFFF)).astype("<u4")
+            sets = short.view(np.uint8).reshape(-1, 4)[dealt[own] > 0, :3]
+            prefixes = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(dealt)]), pa.int32()), pa.array(
+                (code[prefix] >> np.uint64(32)).view(np.int64) << 32 | place[prefix]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row[start])), pa.array(line[start] - first[row[start]], pa.int64()),
-                 pa.array(whole), pa.array(sets, pa.binary()), pa.array(prefixes, pa.list_(pa.int64())),
-                 pa.array(sketches, pa.binary()), pa.array(size, pa.int64())],
+                 pa.array(whole), _binary(sets, np.where(dealt, 3 * size, 0)), prefixes,
+                 _binary(_sketches(own, short.astype(np.int64), len(start)), np.full(len(start), 32)), pa.array(size, pa.int64())],
                 ["doc_id", "line", "code", "words", "prefix", "sketch", "size"])
 
     return docs.select("doc_id", "text").mapInArrow(
         found, f"doc_id {dict(docs.dtypes)['doc_id']}, line bigint, code bigint, words binary, prefix array<bigint>, sketch binary, size bigint")
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """Rows of equal first column, which come together; groups of one are left out."""
-    held: list[tuple] = []
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if held and held[0][0] != row[0]:
-                if len(held) > 1:
-                    yield held
-                held = []
-            held.append(row)
-    if len(held) > 1:
-        yield held
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables of whole buckets, without repeated sets; rows come sorted by key, equal sets of a bucket together."""
+    def once(rows: pa.Table) -> pa.Table:
+        key, code = rows["key"].to_numpy(), rows["code"].to_numpy()
+        return rows.filter(pa.array(np.concatenate([[True], (key[1:] != key[:-1]) | (code[1:] != code[:-1])])))
 
-
-def _open(size: np.ndarray, place: np.ndarray, a: np.ndarray, b: np.ndarray | int, similarity: float) -> np.ndarray:
-    """Whether length and the shared word's position leave room for rows ``a`` and ``b`` to match."""
-    need = np.ceil(similarity / (1 + similarity) * (size[a] + size[b]) - 1e-9)
-    most = np.minimum(size[a] - place[a], size[b] - place[b]) + np.minimum(place[a], place[b])
-    return (most >= need) & (np.minimum(size[a], size[b]) >= similarity * np.maximum(size[a], size[b]) - 1e-9)
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key = batch.column(0).to_numpy()
+        last = int(np.searchsorted(key, key[-1]))
+        if held and held[-1].column(0)[-1].as_py() != key[-1]:
+            yield once(pa.Table.from_batches([*held, batch.slice(0, last)]))
+            held = []
+        elif last:
+            yield once(pa.Table.from_batches([batch.slice(0, last)]))
+        held.append(batch.slice(last))
+    if held:
+        yield once(pa.Table.from_batches(held))
+
+
+class _Rows:
+    """Sets of whole buckets, by row number."""
+
+    def __init__(self, rows: pa.Table, sketch: np.ndarray, size: np.ndarray, similarity: float):
+        key = rows["key"].to_numpy()
+        at, new = np.arange(len(key)), np.flatnonzero(np.diff(key, prepend=key[:1] ^ 1))
+        bucket = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(key))))
+        self.before = at - new[bucket]
+        self.after = np.append(new[1:], len(key))[bucket] - 1 - at
+        self.place, self.size, self.sketch, self.similarity = rows["place"].to_numpy(), size, sketch.view(np.uint64), similarity
+
+    def need(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Words that two sets must share to be similar enough."""
+        return np.ceil(self.similarity / (1 + self.similarity) * (self.size[a] + self.size[b]) - 1e-9)
+
+    def may_match(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether lengths, positions of the shared word and sketches leave room for a match."""
+        size, place, need = self.size, self.place, self.need(a, b)
+        most = np.minimum(size[a] - place[a], size[b] - place[b]) + np.minimum(place[a], place[b])
+        out = (most >= need) & (np.minimum(size[a], size[b]) >= self.similarity * np.maximum(size[a], size[b]) - 1e-9)
+        some = np.flatnonzero(out)
+        a, b = a[some], b[some]
+        apart = np.bitwise_count(self.sketch[a] ^ self.sketch[b]).sum(1, dtype=np.int64)
+        out[some] = apart <= size[a] + size[b] - 2 * need[some]
+        return out
 
 
 def _promising(similarity: float):
-    """Rows of each bucket that may match another by length, position and sketch; buckets come together."""
-    def within(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        key, place, size = (rows[c].to_numpy() for c in ("key", "place", "size"))
-        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(-1, 4)
-        at = np.arange(len(key))
-        since = at - np.maximum.accumulate(np.where(np.diff(key, prepend=key[:1] ^ 1) != 0, at, 0))
-        keep = np.zeros(len(key), bool)
-        back, b = 1, np.flatnonzero(since)
-        while len(b):  # all rows with the one so many places before them
-            near = b[_open(size, place, b - back, b, similarity)]
-            apart = np.bitwise_count(sketch[near - back] ^ sketch[near]).sum(1, dtype=np.int64)
-            near = near[apart <= (1 - similarity) / (1 + similarity) * (size[near - back] + size[near]) + 1e-9]
-            keep[near] = keep[near - back] = True
-            back += 1
-            b = b[since[b] >= back]
-        yield from rows.select(["key", "doc_id", "line", "place"]).filter(pa.array(keep)).to_batches()
-
+    """Rows of each bucket that may match another one of it."""
     def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = None
-        for batch in batches:
-            new = pa.Table.from_batches([batch])
-            rows = pa.concat_tables([rows, new]) if rows is not None else new
-            key = rows["key"].to_numpy()
-            last = int(np.searchsorted(key, key[-1])) if len(key) else 0
-            if last:
-                yield from within(rows.slice(0, last))
-                rows = rows.slice(last)
-        if rows is not None and len(rows):
-            yield from within(rows)
+        for table in _buckets(batches):
+            rows = _Rows(table, _bytes(table["sketch"])[0].reshape(-1, 32), table["size"].to_numpy(), similarity)
+            keep = np.zeros(len(table), bool)
+            step, left = 1, np.arange(len(table))
+            # Rows still without a partner meet the rows so many places before and after them.
+            while len(left := left[~keep[left] & (np.maximum(rows.before[left], rows.after[left]) >= step)]):
+                down, up = left[rows.before[left] >= step], left[rows.after[left] >= step]
+                up = up[keep[up + step]]
+                a, b = np.concatenate([down - step, up]), np.concatenate([down, up + step])
+                near = rows.may_match(a, b)
+                keep[a[near]] = keep[b[near]] = True
+                step += 1
+            yield from table.select(["key", "code", "place"]).filter(pa.array(keep)).to_batches()
 
     return promising
 
 
-def _matched(similarity: float, kind: pa.DataType):
-    """Lines of each bucket that match an earlier line of it; buckets come together, in corpus order."""
-    def later(rows: list[tuple]) -> Iterator[tuple]:
-        size = np.array([len(r[4]) // 3 for r in rows])
-        place = np.array([r[3] for r in rows])
-        ends = np.concatenate([[0], np.cumsum(size)])
-        every = np.frombuffer(b"".join(r[4] for r in rows), np.uint8).reshape(-1, 3) @ np.array([1, 1 << 8, 1 << 16])
-        for b in range(1, len(rows)):
-            need = np.ceil(similarity / (1 + similarity) * (size[:b] + size[b]) - 1e-9)
-            near = np.flatnonzero(_open(size, place, np.arange(b), b, similarity))
-            if not len(near):
-                continue
-            own = np.sort(every[ends[b]:ends[b + 1]])
-            for at in range(0, len(near), 256):
-                some = near[at:at + 256]
-                if len(some) < 8:
-                    same = np.array([len(np.intersect1d(every[ends[a]:ends[a + 1]], own, True)) for a in some])
-                else:
-                    flags = np.concatenate([every[ends[a]:ends[a + 1]] for a in some])
-                    flags = own[np.minimum(np.searchsorted(own, flags), len(own) - 1)] == flags
-                    same = np.add.reduceat(flags, np.concatenate([[0], np.cumsum(size[some])[:-1]]), dtype=np.int64)
-                if (same >= need[some]).any():
-                    yield rows[b][1], rows[b][2]
-                    break
-
+def _matched(similarity: float):
+    """Sets of each bucket that match an earlier one of it; buckets come in corpus order."""
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _groups(batches):
-            if found := list(later(rows)):
-                yield pa.RecordBatch.from_arrays([pa.array([d for d, _ in found], kind), pa.array([n for _, n in found], pa.int64())],
-                                                 ["doc_id", "line"])
+        for table in _buckets(batches):
+            data, size = _bytes(table["words"])
+            size = size // 3
+            short = data.reshape(-1, 3) @ np.array([1, 1 << 8, 1 << 16])
+            own = np.repeat(np.arange(len(size)), size)
+            start = np.cumsum(size) - size
+            every = np.sort(own << 24 | short)
+            rows = _Rows(table, _sketches(own, short, len(size)), size, similarity)
+            gone = np.zeros(len(table), bool)
+            step, left = 1, np.flatnonzero(rows.before)
+            # Rows still without a match meet the row so many places before them.
+            while len(left):
+                near = left[rows.may_match(left - step, left)]
+                for b in np.array_split(near, len(near) // 20_000 + 1) if len(near) else ():
+                    n = size[b]
+                    pair = np.repeat(np.arange(len(b)), n)
+                    word = short[np.arange(len(pair)) + (start[b] - np.cumsum(n) + n)[pair]]
+                    sought = (b - step)[pair] << 24 | word
+                    same = every[np.minimum(np.searchsorted(every, sought), len(every) - 1)] == sought
+                    gone[b] = np.bincount(pair, same, len(b)) >= rows.need(b - step, b)
+                step += 1
+                left = left[~gone[left] & (rows.before[left] >= step)]
+            yield from table.select(["first"]).filter(pa.array(gone)).to_batches()
 
     return matched
 
@@ -240,18 +275,18 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """doc_id and line (from 0) of every line that an earlier one matches; order is by doc_id, then line."""
     ship_package(docs.sparkSession)
     lines = materialize(line_sets(docs, word_ranks(docs), similarity), "line-sets")
-    first = lines.groupBy("code").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    equal = lines.select("doc_id", "line", "code").join(first, "code").where("struct(doc_id, line) > first").select("doc_id", "line")
-    kind, doc = to_arrow_type(docs.schema["doc_id"].dataType), dict(docs.dtypes)["doc_id"]
-    dealt = lines.select(F.explode("prefix").alias("prefix"), "doc_id", "line", "sketch", "size").select(
-        F.shiftright("prefix", 32).alias("key"), "doc_id", "line", F.col("prefix").bitwiseAND(0xFFFFFFFF).alias("place"), "sketch", "size")
-    some = materialize(dealt.repartition("key").sortWithinPartitions("key").mapInArrow(
-        _promising(similarity), f"key bigint, doc_id {doc}, line bigint, place bigint"), "promising-lines")
+    first = lines.groupBy("code").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
+    equal = lines.select("doc_id", "line", "code").join(first.where("n > 1"), "code").where("struct(doc_id, line) > first").select("doc_id", "line")
+    dealt = lines.select(F.explode("prefix").alias("prefix"), "code", "sketch", "size").select(
+        F.shiftright("prefix", 32).alias("key"), "code", F.col("prefix").bitwiseAND(0xFFFFFFFF).alias("place"), "sketch", "size")
+    some = dealt.repartition("key").sortWithinPartitions("key", "code").mapInArrow(
+        _promising(similarity), "key bigint, code bigint, place bigint")
+    some = materialize(some.join(first.drop("n"), "code"), "promising-lines")
     # Only these rows are dealt again with their whole sets.
-    near = (_small(some, some.count()).join(lines.select("doc_id", "line", "words").where("words <> x''"), ["doc_id", "line"])
-            .select("key", "doc_id", "line", "place", "words").repartition("key").sortWithinPartitions("key", "doc_id", "line")
-            .mapInArrow(_matched(similarity, kind), f"doc_id {doc}, line bigint"))
-    return equal.union(near).distinct()
+    near = (_small(some, some.count()).join(lines.select("code", "words").where("words <> x''"), "code")
+            .select("key", "code", "place", "words", "first").repartition("key").sortWithinPartitions("key", "first", "code")
+            .mapInArrow(_matched(similarity), f"first {dict(some.dtypes)['first']}"))
+    return equal.union(near.select("first.*")).distinct()
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
