@@ -42,7 +42,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(CELLS, np.uint32)
     for batch in W.pieces(batches, "text"):
         words, _, _ = _lines(batch.column(0))
-        np.add.at(total, words.code >> np.uint64(40), 1)
+        np.add.at(total, (words.code >> np.uint64(40)).view(np.int64), np.uint32(1))
     yield from _chunks(total, range(CHUNKS))
 
 
