@@ -89,12 +89,12 @@ def word_ranks(docs: DataFrame) -> np.ndarray:
 
 
 def _sketches(row: np.ndarray, short: np.ndarray, rows: int) -> np.ndarray:
-    """256 bits per row, each set if an odd number of the row's words fall into its group.
+    """128 bits per row, each set if an odd number of the row's words fall into its group.
 
     Two sets differ in at least as many words as their sketches in bits.
     """
-    odd = np.bincount(row * 256 + (short & 255), minlength=rows * 256).astype(np.uint8) & 1
-    return np.packbits(odd.reshape(-1, 256), axis=1)
+    odd = np.bincount(row * 128 + (short & 127), minlength=rows * 128).astype(np.uint8) & 1
+    return np.packbits(odd.reshape(-1, 128), axis=1)
 
 
 def _binary(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -160,7 +160,7 @@ def line_sets(docs: DataFrame, ranks: np.ndarray, similarity: float = SIMILARITY
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row[start])), pa.array(line[start] - first[row[start]], pa.int64()),
                  pa.array(whole), _binary(sets, np.where(dealt, 3 * size, 0)), prefixes,
-                 _binary(_sketches(own, short.astype(np.int64), len(start)), np.full(len(start), 32)), pa.array(size, pa.int64())],
+                 _binary(_sketches(own, short.astype(np.int64), len(start)), np.full(len(start), 16)), pa.array(size, pa.int64())],
                 ["doc_id", "line", "code", "words", "prefix", "sketch", "size"])
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -220,7 +220,7 @@ def _promising(similarity: float):
     """Rows of each bucket that may match another one of it."""
     def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _buckets(batches):
-            rows = _Rows(table, _bytes(table["sketch"])[0].reshape(-1, 32), table["size"].to_numpy(), similarity)
+            rows = _Rows(table, _bytes(table["sketch"])[0].reshape(-1, 16), table["size"].to_numpy(), similarity)
             keep = np.zeros(len(table), bool)
             step, left = 1, np.arange(len(table))
             # Rows still without a partner meet the rows so many places before and after them.
