@@ -275,7 +275,9 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """doc_id and line (from 0) of every line that an earlier one matches; order is by doc_id, then line."""
     ship_package(docs.sparkSession)
     lines = materialize(line_sets(docs, word_ranks(docs), similarity), "line-sets")
-    first = lines.groupBy("code").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
+    own = F.struct("doc_id", "line")
+    # Several tasks may have written the words of a set; one of these lines stands for it.
+    first = lines.groupBy("code").agg(F.min(own).alias("first"), F.min(F.when(F.expr("words <> x''"), own)).alias("holder"), F.count("*").alias("n"))
     equal = lines.select("doc_id", "line", "code").join(first.where("n > 1"), "code").where("struct(doc_id, line) > first").select("doc_id", "line")
     dealt = lines.select(F.explode("prefix").alias("prefix"), "code", "sketch", "size").select(
         F.shiftright("prefix", 32).alias("key"), "code", F.col("prefix").bitwiseAND(0xFFFFFFFF).alias("place"), "sketch", "size")
@@ -283,7 +285,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         _promising(similarity), "key bigint, code bigint, place bigint")
     some = materialize(some.join(first.drop("n"), "code"), "promising-lines")
     # Only these rows are dealt again with their whole sets.
-    near = (_small(some, some.count()).join(lines.select("code", "words").where("words <> x''"), "code")
+    near = (_small(some, some.count()).join(lines.where("words <> x''").select("code", "words", own.alias("own")), "code").where("own <=> holder")
             .select("key", "code", "place", "words", "first").repartition("key").sortWithinPartitions("key", "first", "code")
             .mapInArrow(_matched(similarity), f"first {dict(some.dtypes)['first']}"))
     return equal.union(near.select("first.*")).distinct()
