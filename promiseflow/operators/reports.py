@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .dates import date_ctes
 from .queue import _sort_key
 
 LATE_COLUMNS = ("order_id", "item_id", "seq", "cr_duedate", "due_date", "slip_days")
@@ -31,6 +32,39 @@ def ccr_queue_summary(fol_rows: DataFrame) -> DataFrame:
                  last.getField("fol").alias("final_fol")))
 
 
+def ccr_capacity_days(fol_rows: DataFrame, ccr_master: DataFrame, fol_data: DataFrame) -> DataFrame:
+    """Depth of every resource's queue in days of its own capacity and of its own working hours.
+
+    ``fol_rows`` are queue rows in which missing values count as zero. A resource
+    without any has its opening backlog only. A capacity that is not a positive
+    number gives null.
+    """
+    def per(divisor):
+        return F.when((divisor > 0) & ~F.isnan(divisor), F.col("queue_minutes") / divisor)
+
+    depth = ccr_queue_summary(fol_rows).select("ccr_id", "final_fol")
+    opening = fol_data.groupBy("ccr_id").agg((F.max("fol_in_days") * 1440.0).alias("opening"))
+    return (ccr_master.select("ccr_id", "ccr_code", "capacity_per_day", "working_hours_per_day").distinct()
+            .join(depth, "ccr_id", "left").join(opening, "ccr_id", "left")
+            .withColumn("queue_minutes", F.coalesce("final_fol", "opening", F.lit(0.0))).drop("final_fol", "opening")
+            .withColumn("capacity_days", per(F.col("capacity_per_day")))
+            .withColumn("working_days", per(F.col("working_hours_per_day") * 60.0)))
+
+
+def line_slack_report(due: DataFrame) -> DataFrame:
+    """Per order line: days between load-based and customer date, and days its promise would gain without load."""
+    other = F.greatest("cr_duedate", "buffer_duedate")
+    return (due.groupBy("order_id", "item_id")
+            .agg(*[F.max(c).alias(c) for c in ("ccr_code_with_max_fol", "cr_duedate", "fol_duedate", "due_date", "buffer_duedate")])
+            .withColumn("slack_days", F.datediff("cr_duedate", "fol_duedate").cast("bigint"))
+            .withColumn("gain_days", F.datediff("due_date", other).cast("bigint")).drop("buffer_duedate"))
+
+
+def slack_by_bottleneck(slack: DataFrame) -> DataFrame:
+    """Lines of each bottleneck resource and the days they would gain in all."""
+    return slack.groupBy("ccr_code_with_max_fol").agg(F.count(F.lit(1)).alias("lines"), F.sum("gain_days").alias("gain_days"))
+
+
 def bottleneck_counts(due: DataFrame) -> DataFrame:
     """Lines each resource bottlenecks, and how many of those its queue date sets."""
     line = F.struct("order_id", "item_id")
@@ -146,12 +180,7 @@ def heavy_component_items(component_allocations: DataFrame, share: float = 0.01)
 
 
 # Reference statements in DuckDB SQL over the due-date, queue and load CTEs.
-def _report_ctes() -> str:
-    from .dates import date_ctes
-    return date_ctes()
-
-
-REPORT_CTES = _report_ctes()
+REPORT_CTES = date_ctes()
 
 CCR_QUEUE_SUMMARY_SQL = f"""WITH {REPORT_CTES}
 SELECT ccr_id, max(ccr_code) AS ccr_code, count(*) AS queue_rows,
@@ -160,6 +189,24 @@ SELECT ccr_id, max(ccr_code) AS ccr_code, count(*) AS queue_rows,
        max(fol_in_days) * 1440.0 AS opening_minutes, first(fol_on_ccr ORDER BY q_pos DESC) AS final_fol
 FROM fol GROUP BY ccr_id"""
 
+CCR_CAPACITY_DAYS_SQL = f"""WITH {date_ctes(nulls="zero")},
+depth AS (SELECT ccr_id, first(fol_on_ccr ORDER BY q_pos DESC) AS final_fol FROM fol GROUP BY ccr_id),
+opening AS (SELECT ccr_id, max(fol_in_days) * 1440.0 AS opening FROM c_fol_data GROUP BY ccr_id),
+minutes AS (
+  SELECT DISTINCT m.ccr_id, ccr_code, capacity_per_day, working_hours_per_day, coalesce(final_fol, opening, 0.0) AS queue_minutes
+  FROM c_ccr_master m LEFT JOIN depth d ON m.ccr_id = d.ccr_id LEFT JOIN opening o ON m.ccr_id = o.ccr_id)
+SELECT *, CASE WHEN capacity_per_day > 0 AND NOT isnan(capacity_per_day) THEN queue_minutes / capacity_per_day END AS capacity_days,
+       CASE WHEN working_hours_per_day > 0 AND NOT isnan(working_hours_per_day)
+            THEN queue_minutes / (working_hours_per_day * 60) END AS working_days
+FROM minutes"""
+
+LINE_SLACK_REPORT_SQL = f"""WITH {date_ctes(nulls="zero")}
+SELECT order_id, item_id, max(ccr_code_with_max_fol) AS ccr_code_with_max_fol, max(cr_duedate) AS cr_duedate,
+       max(fol_duedate) AS fol_duedate, max(due_date) AS due_date,
+       CAST(max(cr_duedate) - max(fol_duedate) AS BIGINT) AS slack_days,
+       CAST(max(due_date) - greatest(max(cr_duedate), max(buffer_duedate)) AS BIGINT) AS gain_days
+FROM final_dates GROUP BY order_id, item_id"""
+
 BOTTLENECK_COUNTS_SQL = f"""WITH {REPORT_CTES}
 SELECT ccr_code_with_max_fol, count(DISTINCT (order_id, item_id)) AS lines,
        count(DISTINCT CASE WHEN due_date = fol_duedate THEN (order_id, item_id) END) AS fol_set_lines

@@ -195,6 +195,28 @@ def due_date_driver_mix(spark: SparkSession, folder: str, as_of: dt.date | None
     return R.due_date_driver_mix(_due(spark, folder, as_of=as_of))
 
 
+def ccr_capacity_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Queue depth of every resource in days of its own capacity, so resources compare on one scale."""
+    t = load_clean(spark, folder, BOM_LOAD_TABLES + ("fol_data",))
+    return R.ccr_capacity_days(fol_rows(t, True, "zero"), t["ccr_master"], t["fol_data"])
+
+
+def line_slack_report(spark: SparkSession, folder: str, as_of: dt.date | None = None, output: str | None = None) -> DataFrame:
+    """Where capacity would move promises: slack and gain per line, in a folder per bottleneck resource.
+
+    ``output`` gets two tables: ``lines``, and ``bottlenecks`` with each
+    resource's number of lines and total gain.
+    """
+    output = _out(spark, output, "line_slack_report")
+    slack = R.line_slack_report(_due(spark, folder, True, "zero", as_of))
+    # The folder's column is a copy, so the report keeps its own column and type.
+    (slack.withColumn("bottleneck", F.col("ccr_code_with_max_fol"))
+     .write.mode("overwrite").partitionBy("bottleneck").parquet(f"{output}/lines"))
+    lines = spark.read.schema(slack.schema).parquet(f"{output}/lines").select(*slack.columns)
+    write_table(R.slack_by_bottleneck(lines), f"{output}/bottlenecks")
+    return lines
+
+
 def late_against_request(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
     return R.late_against_request(_due(spark, folder, as_of=as_of))
 

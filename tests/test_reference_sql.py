@@ -34,6 +34,8 @@ CASES = {
     "ccr_queue_summary": reports.CCR_QUEUE_SUMMARY_SQL,
     "bottleneck_counts": reports.BOTTLENECK_COUNTS_SQL,
     "due_date_driver_mix": reports.DUE_DATE_DRIVER_MIX_SQL,
+    "ccr_capacity_days": reports.CCR_CAPACITY_DAYS_SQL,
+    "line_slack_report": reports.LINE_SLACK_REPORT_SQL,
     "late_against_request": reports.LATE_AGAINST_REQUEST_SQL,
     "top_late_lines": reports.TOP_LATE_LINES_SQL,
     "due_month_profile": reports.DUE_MONTH_PROFILE_SQL,
@@ -66,7 +68,7 @@ CASES = {
 
 # The table copy with nulls, repeated rows and repeated keys, for the queries
 # where those matter most.
-ODD_CASES = ("due_dates_bom", "due_dates_direct", "due_dates_nulls_zero", "running_fol_from_zero",
+ODD_CASES = ("ccr_capacity_days", "line_slack_report", "due_dates_bom", "due_dates_direct", "due_dates_nulls_zero", "running_fol_from_zero",
              "ccr_queue_summary", "duplicate_key_report", "bom_levels", "bom_root_items", "undated_lines",
              "sequence_conflicts", "route_containment", "referential_integrity_report", "clean_tables_report")
 
