@@ -26,6 +26,10 @@ LEAST_WORDS = 5
 CELLS, CHUNKS = 1 << 24, 64
 #: Lists of lines up to so many numbers (16 MB) are broadcast; longer ones are joined by a shuffle.
 SMALL = 2_000_000
+#: What a set leaves under each word of its prefix: its code and size, the word's place in it, and a sketch of it.
+MEMBER = np.dtype([("code", "<i8"), ("sketch", "<u8", 2), ("place", "<u4"), ("size", "<u4")])
+#: Sets are dealt in groups of about so many prefix words, so that each word is sent once a group.
+GROUP = 500_000
 
 
 def _lines(column: pa.Array) -> tuple[W.Words, np.ndarray, np.ndarray]:
@@ -119,12 +123,17 @@ def _order(line: np.ndarray, rank: np.ndarray, code: np.ndarray) -> np.ndarray:
     return order if (code[order[1:]] == code[order[:-1]])[same].all() else np.lexsort((code, rank, line))
 
 
+def _prefix_size(size: np.ndarray, similarity: float) -> np.ndarray:
+    """How many of a set's rarest words a similar set must share at least one of."""
+    return size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
+
+
 def line_sets(docs: DataFrame, ranks: np.ndarray, similarity: float = SIMILARITY) -> DataFrame:
     """One row per line with enough words: doc_id, line, code of its word set, and its prefix.
 
     ``words`` holds the set in codes of three bytes, rarest word first; ``prefix``
-    code and place of those prefix words that occur more than once in the corpus.
-    Both are empty for a set that the same task has met before.
+    the last words of its prefix, those that occur more than once in the corpus,
+    in codes of four bytes. Both are empty for a set that the same task has met before.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
@@ -151,20 +160,18 @@ def line_sets(docs: DataFrame, ranks: np.ndarray, similarity: float = SIMILARITY
                     fresh[i] = True
             own = np.repeat(np.arange(len(start)), size)
             place = np.arange(len(line)) - start[own]
-            prefix = (place <= (size - np.ceil(similarity * size - 1e-9))[own]) & (rank > 1) & fresh[own]
+            prefix = (place < _prefix_size(size, similarity)[own]) & (rank > 1) & fresh[own]
             dealt = np.bincount(own[prefix], minlength=len(start))
             short = (code & np.uint64(0xFFFFFF)).astype("<u4")
             sets = short.view(np.uint8).reshape(-1, 4)[dealt[own] > 0, :3]
-            prefixes = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(dealt)]), pa.int32()), pa.array(
-                (code[prefix] >> np.uint64(32)).view(np.int64) << 32 | place[prefix]))
+            keys = (code[prefix] >> np.uint64(32)).astype("<u4").view(np.uint8)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row[start])), pa.array(line[start] - first[row[start]], pa.int64()),
-                 pa.array(whole), _binary(sets, np.where(dealt, 3 * size, 0)), prefixes,
-                 _binary(_sketches(own, short.astype(np.int64), len(start)), np.full(len(start), 16)), pa.array(size, pa.int64())],
-                ["doc_id", "line", "code", "words", "prefix", "sketch", "size"])
+                 pa.array(whole), _binary(sets, np.where(dealt, 3 * size, 0)), _binary(keys, 4 * dealt)],
+                ["doc_id", "line", "code", "words", "prefix"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        found, f"doc_id {dict(docs.dtypes)['doc_id']}, line bigint, code bigint, words binary, prefix array<bigint>, sketch binary, size bigint")
+        found, f"doc_id {dict(docs.dtypes)['doc_id']}, line bigint, code bigint, words binary, prefix binary")
 
 
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -189,16 +196,51 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield once(pa.Table.from_batches(held))
 
 
+def _dealt(similarity: float):
+    """Deal every set to the words of its prefix; one row per word and group of sets."""
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, words = [], 0
+        for batch in batches:
+            held.append(batch)
+            words += batch.column(2).nbytes // 4
+            if words >= GROUP:
+                yield grouped(pa.Table.from_batches(held))
+                held, words = [], 0
+        if sum(b.num_rows for b in held):
+            yield grouped(pa.Table.from_batches(held))
+
+    def grouped(sets: pa.Table) -> pa.RecordBatch:
+        short, size = _short_words(sets["words"])
+        data, count = _bytes(sets["prefix"])
+        key, count = data.view("<u4"), count // 4
+        own = np.repeat(np.arange(len(size)), count)
+        members = np.empty(len(own), MEMBER)
+        members["code"], members["size"] = sets["code"].to_numpy()[own], size[own]
+        members["place"] = np.arange(len(own)) + (_prefix_size(size, similarity) - np.cumsum(count))[own]
+        members["sketch"] = _sketches(np.repeat(np.arange(len(size)), size), short, len(size)).view("<u8")[own]
+        order = np.argsort(key, kind="stable")
+        key = key[order].astype(np.int64)
+        new = np.flatnonzero(np.diff(key, prepend=-1))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(key[new]), _binary(members[order].view(np.uint8), MEMBER.itemsize * np.diff(np.append(new, len(key))))], ["key", "members"])
+
+    return dealt
+
+
+def _short_words(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all words of a column of sets, and the size of each set."""
+    data, size = _bytes(column)
+    return data.reshape(-1, 3) @ np.array([1, 1 << 8, 1 << 16]), size // 3
+
+
 class _Rows:
     """Sets of whole buckets, by row number."""
 
-    def __init__(self, rows: pa.Table, sketch: np.ndarray, size: np.ndarray, similarity: float):
-        key = rows["key"].to_numpy()
+    def __init__(self, key: np.ndarray, place: np.ndarray, size: np.ndarray, sketch: np.ndarray, similarity: float):
         at, new = np.arange(len(key)), np.flatnonzero(np.diff(key, prepend=key[:1] ^ 1))
-        bucket = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(key))))
-        self.before = at - new[bucket]
-        self.after = np.append(new[1:], len(key))[bucket] - 1 - at
-        self.place, self.size, self.sketch, self.similarity = rows["place"].to_numpy(), size, sketch.view(np.uint64), similarity
+        self.bucket = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(key))))
+        self.before = at - new[self.bucket]
+        self.place, self.size, self.sketch, self.similarity = place, size, sketch, similarity
 
     def need(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Words that two sets must share to be similar enough."""
@@ -217,21 +259,43 @@ class _Rows:
 
 
 def _promising(similarity: float):
-    """Rows of each bucket that may match another one of it."""
+    """Sets of each bucket that may match another one of it; rows come sorted by key."""
     def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _buckets(batches):
-            rows = _Rows(table, _bytes(table["sketch"])[0].reshape(-1, 16), table["size"].to_numpy(), similarity)
-            keep = np.zeros(len(table), bool)
-            step, left = 1, np.arange(len(table))
-            # Rows still without a partner meet the rows so many places before and after them.
-            while len(left := left[~keep[left] & (np.maximum(rows.before[left], rows.after[left]) >= step)]):
-                down, up = left[rows.before[left] >= step], left[rows.after[left] >= step]
-                up = up[keep[up + step]]
-                a, b = np.concatenate([down - step, up]), np.concatenate([down, up + step])
-                near = rows.may_match(a, b)
-                keep[a[near]] = keep[b[near]] = True
-                step += 1
-            yield from table.select(["key", "code", "place"]).filter(pa.array(keep)).to_batches()
+        key, members = np.zeros(0, np.int64), np.zeros(0, MEMBER)
+        for batch in batches:
+            if batch.num_rows:
+                data, count = _bytes(pa.chunked_array([batch.column(1)]))
+                key = np.concatenate([key, np.repeat(batch.column(0).to_numpy(), count // MEMBER.itemsize)])
+                members = np.concatenate([members, data.view(MEMBER)])
+                last = int(np.searchsorted(key, key[-1]))
+                yield from within(key[:last], members[:last])
+                key, members = key[last:], members[last:]
+        yield from within(key, members)
+
+    def within(key: np.ndarray, members: np.ndarray) -> Iterator[pa.RecordBatch]:
+        if not len(key):
+            return
+        order = np.lexsort((members["code"], members["size"], key))
+        key, members = key[order], members[order]
+        new = np.append(True, (key[1:] != key[:-1]) | (members["code"][1:] != members["code"][:-1]))
+        key, members = key[new], members[new]
+        size, at = members["size"].astype(np.int64), np.arange(len(key))
+        rows = _Rows(key, members["place"].astype(np.int64), size, np.ascontiguousarray(members["sketch"]), similarity)
+        # A bucket is in order of size, so the sets of a fitting size surround each row.
+        ordered = rows.bucket << 32 | size
+        before = at - np.searchsorted(ordered, rows.bucket << 32 | np.ceil(similarity * size - 1e-9).astype(np.int64))
+        after = np.searchsorted(ordered, rows.bucket << 32 | np.floor(size / similarity + 1e-9).astype(np.int64), "right") - 1 - at
+        keep = np.zeros(len(key), bool)
+        step, left = 1, at
+        # Rows still without a partner meet the rows so many places before and after them.
+        while len(left := left[~keep[left] & (np.maximum(before[left], after[left]) >= step)]):
+            down, up = left[before[left] >= step], left[after[left] >= step]
+            up = up[keep[up + step]]
+            a, b = np.concatenate([down - step, up]), np.concatenate([down, up + step])
+            near = rows.may_match(a, b)
+            keep[a[near]] = keep[b[near]] = True
+            step += 1
+        yield pa.RecordBatch.from_arrays([pa.array(key[keep]), pa.array(members["code"][keep]), pa.array(rows.place[keep])], ["key", "code", "place"])
 
     return promising
 
@@ -240,13 +304,11 @@ def _matched(similarity: float):
     """Sets of each bucket that match an earlier one of it; buckets come in corpus order."""
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _buckets(batches):
-            data, size = _bytes(table["words"])
-            size = size // 3
-            short = data.reshape(-1, 3) @ np.array([1, 1 << 8, 1 << 16])
+            short, size = _short_words(table["words"])
             own = np.repeat(np.arange(len(size)), size)
             start = np.cumsum(size) - size
             every = np.sort(own << 24 | short)
-            rows = _Rows(table, _sketches(own, short, len(size)), size, similarity)
+            rows = _Rows(table["key"].to_numpy(), table["place"].to_numpy(), size, _sketches(own, short, len(size)).view(np.uint64), similarity)
             gone = np.zeros(len(table), bool)
             step, left = 1, np.flatnonzero(rows.before)
             # Rows still without a match meet the row so many places before them.
@@ -279,10 +341,8 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     # Several tasks may have written the words of a set; one of these lines stands for it.
     first = lines.groupBy("code").agg(F.min(own).alias("first"), F.min(F.when(F.expr("words <> x''"), own)).alias("holder"), F.count("*").alias("n"))
     equal = lines.select("doc_id", "line", "code").join(first.where("n > 1"), "code").where("struct(doc_id, line) > first").select("doc_id", "line")
-    dealt = lines.select(F.explode("prefix").alias("prefix"), "code", "sketch", "size").select(
-        F.shiftright("prefix", 32).alias("key"), "code", F.col("prefix").bitwiseAND(0xFFFFFFFF).alias("place"), "sketch", "size")
-    some = dealt.repartition("key").sortWithinPartitions("key", "code").mapInArrow(
-        _promising(similarity), "key bigint, code bigint, place bigint")
+    dealt = lines.where("words <> x''").select("code", "words", "prefix").mapInArrow(_dealt(similarity), "key bigint, members binary")
+    some = dealt.repartition("key").sortWithinPartitions("key").mapInArrow(_promising(similarity), "key bigint, code bigint, place bigint")
     some = materialize(some.join(first.drop("n"), "code"), "promising-lines")
     # Only these rows are dealt again with their whole sets.
     near = (_small(some, some.count()).join(lines.where("words <> x''").select("code", "words", own.alias("own")), "code").where("own <=> holder")
