@@ -26,10 +26,10 @@ LEAST_WORDS = 5
 CELLS, CHUNKS = 1 << 24, 64
 #: Lists of lines up to so many numbers (16 MB) are broadcast; longer ones are joined by a shuffle.
 SMALL = 2_000_000
-#: What a set leaves under each word of its prefix: its code and size, the word's place in it, and a sketch of it.
-MEMBER = np.dtype([("code", "<i8"), ("sketch", "<u8", 2), ("place", "<u4"), ("size", "<u4")])
-#: Sets are dealt in groups of about so many prefix words, so that each word is sent once a group.
-GROUP = 500_000
+#: What a set leaves under each word of its prefix (key): its code and size, the word's place in it, and a sketch of it.
+MEMBER = np.dtype([("key", "<u4"), ("code", "<i8"), ("sketch", "<u8", 2), ("place", "<u4"), ("size", "<u4")])
+#: Prefix words that travel together: a task's sorted by word, and about so many of the corpus in a bin of neighbouring words.
+GROUP, BIN = 500_000, 20_000
 
 
 def _lines(column: pa.Array) -> tuple[W.Words, np.ndarray, np.ndarray]:
@@ -196,8 +196,19 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield once(pa.Table.from_batches(held))
 
 
-def _dealt(similarity: float):
-    """Deal every set to the words of its prefix; one row per word and group of sets."""
+def _pack(members: np.ndarray) -> bytes:
+    """Members as bytes, the first byte of all, then the second, and so on, which compresses well."""
+    return members.view(np.uint8).reshape(-1, MEMBER.itemsize).T.tobytes()
+
+
+def _unpack(packed: list[bytes]) -> np.ndarray:
+    """Members of several packed groups."""
+    parts = [np.frombuffer(p, np.uint8).reshape(MEMBER.itemsize, -1).T for p in packed]
+    return np.concatenate(parts).reshape(-1).view(MEMBER)
+
+
+def _dealt(similarity: float, bins: int):
+    """Deal every set to the words of its prefix; one row per bin of words and group of sets."""
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, words = [], 0
         for batch in batches:
@@ -215,14 +226,15 @@ def _dealt(similarity: float):
         key, count = data.view("<u4"), count // 4
         own = np.repeat(np.arange(len(size)), count)
         members = np.empty(len(own), MEMBER)
+        members["key"] = key
         members["code"], members["size"] = sets["code"].to_numpy()[own], size[own]
         members["place"] = np.arange(len(own)) + (_prefix_size(size, similarity) - np.cumsum(count))[own]
         members["sketch"] = _sketches(np.repeat(np.arange(len(size)), size), short, len(size)).view("<u8")[own]
-        order = np.argsort(key, kind="stable")
-        key = key[order].astype(np.int64)
-        new = np.flatnonzero(np.diff(key, prepend=-1))
+        members = members[np.argsort(key, kind="stable")]
+        place = members["key"].astype(np.uint64) * np.uint64(bins) >> np.uint64(32)
+        new = np.flatnonzero(np.diff(place.astype(np.int64), prepend=-1))
         return pa.RecordBatch.from_arrays(
-            [pa.array(key[new]), _binary(members[order].view(np.uint8), MEMBER.itemsize * np.diff(np.append(new, len(key))))], ["key", "members"])
+            [pa.array(place[new].astype(np.int64)), pa.array([_pack(m) for m in np.split(members, new[1:])], pa.binary())], ["bin", "members"])
 
     return dealt
 
@@ -259,22 +271,21 @@ class _Rows:
 
 
 def _promising(similarity: float):
-    """Sets of each bucket that may match another one of it; rows come sorted by key."""
+    """Sets of each bucket that may match another one of it; rows come sorted by bin."""
     def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, members = np.zeros(0, np.int64), np.zeros(0, MEMBER)
+        now, held = -1, []
         for batch in batches:
-            if batch.num_rows:
-                data, count = _bytes(pa.chunked_array([batch.column(1)]))
-                key = np.concatenate([key, np.repeat(batch.column(0).to_numpy(), count // MEMBER.itemsize)])
-                members = np.concatenate([members, data.view(MEMBER)])
-                last = int(np.searchsorted(key, key[-1]))
-                yield from within(key[:last], members[:last])
-                key, members = key[last:], members[last:]
-        yield from within(key, members)
-
-    def within(key: np.ndarray, members: np.ndarray) -> Iterator[pa.RecordBatch]:
-        if not len(key):
-            return
+            for bin_, packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if bin_ != now and held:
+                    yield from within(_unpack(held))
+                    held = []
+                now = bin_
+                held.append(packed)
+        if held:
+            yield from within(_unpack(held))
+
+    def within(members: np.ndarray) -> Iterator[pa.RecordBatch]:
+        key = members["key"].astype(np.int64)
         order = np.lexsort((members["code"], members["size"], key))
         key, members = key[order], members[order]
         new = np.append(True, (key[1:] != key[:-1]) | (members["code"][1:] != members["code"][:-1]))
@@ -341,8 +352,10 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     # Several tasks may have written the words of a set; one of these lines stands for it.
     first = lines.groupBy("code").agg(F.min(own).alias("first"), F.min(F.when(F.expr("words <> x''"), own)).alias("holder"), F.count("*").alias("n"))
     equal = lines.select("doc_id", "line", "code").join(first.where("n > 1"), "code").where("struct(doc_id, line) > first").select("doc_id", "line")
-    dealt = lines.where("words <> x''").select("code", "words", "prefix").mapInArrow(_dealt(similarity), "key bigint, members binary")
-    some = dealt.repartition("key").sortWithinPartitions("key").mapInArrow(_promising(similarity), "key bigint, code bigint, place bigint")
+    total = lines.agg(F.sum(F.length("prefix"))).first()[0] or 0
+    bins = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + total // (4 * BIN)
+    dealt = lines.where("words <> x''").select("code", "words", "prefix").mapInArrow(_dealt(similarity, bins), "bin bigint, members binary")
+    some = dealt.repartition("bin").sortWithinPartitions("bin").mapInArrow(_promising(similarity), "key bigint, code bigint, place bigint")
     some = materialize(some.join(first.drop("n"), "code"), "promising-lines")
     # Only these rows are dealt again with their whole sets.
     near = (_small(some, some.count()).join(lines.where("words <> x''").select("code", "words", own.alias("own")), "code").where("own <=> holder")
