@@ -21,7 +21,7 @@ class Kind(NamedTuple):
     pattern: str     # Java regular expression that proposes spans
     hint: str        # cheap pattern without which a text can't hold the kind
     score: float     # trust in a confirmed span without context
-    context: str     # words that speak for the kind when they stand just before
+    context: str     # words that speak for the kind when they stand nearby
     required: float  # spans below this score are dropped
 
 
@@ -38,7 +38,7 @@ KINDS = (
          0.3, "ssn|social|security|tax", 0.5),
 )
 BASE = ("email", "ip", "card", "phone")
-#: Code points before a span in which context words count, and what they add to the score.
+#: Code points before and after a span in which context words count, and what they add to the score.
 CONTEXT_CHARS, CONTEXT_SCORE = 40, 0.3
 
 
@@ -83,7 +83,8 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
     def add(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["gap"])
         end = start + F.length(pair["found"])
-        near = F.lower(F.right(pair["gap"], F.lit(CONTEXT_CHARS)))
+        low = F.greatest(start - CONTEXT_CHARS, F.lit(0))
+        near = F.lower(F.concat_ws(" ", F.substring(text, low + 1, start - low), F.substring(text, end + 1, F.lit(CONTEXT_CHARS))))
         score = kind.score + F.when(near.rlike(rf"\b(?:{kind.context})"), CONTEXT_SCORE).otherwise(0.0)
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
                         F.lit(kind.name).alias("kind"), F.least(score, F.lit(1.0)).alias("score"))

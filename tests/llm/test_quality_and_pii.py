@@ -101,3 +101,11 @@ def test_context_and_checksum_decide_added_kinds(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     kinds = {r.doc_id: [s.kind for s in r.pii] for r in pii.find_personal_data(docs).collect()}
     assert kinds == {0: ["iban"], 1: [], 2: ["national_id"], 3: []}
+
+
+def test_context_counts_on_both_sides_and_across_a_list(spark):
+    # Identity numbers below are made up for the test.
+    texts = ["SSN 123-45-6789, 987-65-4321", "123-45-6789 (SSN)", "ssn " + "x" * 60 + " 123-45-6789 " + "x" * 60 + " ssn"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.end) for s in r.pii if s.kind == "national_id"] for r in pii.find_personal_data(docs).collect()}
+    assert found == {0: [(4, 15), (17, 28)], 1: [(0, 11)], 2: []}
