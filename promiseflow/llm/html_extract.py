@@ -4,9 +4,9 @@ A wrapper is a regular expression without unions over a page's structure:
 elements in order, each perhaps optional or repeated, with slots for text.
 Pages of a host are aligned one after the other. Where they differ, the
 mismatch becomes an optional group or a repeated one, and text becomes a slot,
-so the wrapper of a host accepts all of its pages. The slots that hold the
-article are then chosen once per wrapper, and every page gives the text that
-falls into them.
+so the wrapper of a host accepts all of its pages. The slots that may hold the
+article are then chosen once per wrapper, by kind of container, and every page
+gives the text of the first kind that it fills.
 """
 
 from __future__ import annotations
@@ -161,12 +161,12 @@ def expression(group: list) -> str:
     return f"{group[0]}({inside})" + "+" * group[2] + "?" * group[1] if group[0] != SLOT else SLOT + "?" * group[1]
 
 
-def article_slots(wrapper: list) -> frozenset[tuple[str, ...]]:
-    """Where a wrapper's article text stands: the label paths of the chosen slots.
+def article_slots(wrapper: list) -> list[frozenset[tuple[str, ...]]]:
+    """Where a wrapper's article text may stand: the label paths of the slots, best kind first.
 
     Slots inside menus, notices, forms and the like are out. Of the others, those
-    inside an article element count; without one those inside a main element, then
-    inside a container named as content, then all.
+    inside an article element come first, then those inside a main element, then
+    those inside a container named as content, then all.
     """
     found: list[tuple[str, ...]] = []
 
@@ -179,17 +179,17 @@ def article_slots(wrapper: list) -> frozenset[tuple[str, ...]]:
                 walk(one, (*path, one[0]))
 
     walk(wrapper, ())
-    for kind in ARTICLE:
-        inside = [p for p in found if any(map(kind.search, p))]
-        if inside:
-            return frozenset(inside)
-    return frozenset(found)
+    kinds = [frozenset(p for p in found if any(map(kind.search, p))) for kind in ARTICLE]
+    return [*filter(None, kinds), frozenset(found)]
 
 
-def main_text(page: str, slots: frozenset[tuple[str, ...]]) -> str:
-    """Text of a page in the chosen slots: a line per block, white space inside a block as one space."""
-    blocks = (_WHITE.sub(" ", html.unescape(text)).strip() for path, text in texts(page) if text and path in slots)
-    return "\n".join(filter(None, blocks))
+def main_text(page: str, slots: list[frozenset[tuple[str, ...]]]) -> str:
+    """Text of a page in the first slots that it fills: a line per block, white space inside a block as one space."""
+    blocks = [(path, _WHITE.sub(" ", html.unescape(text)).strip()) for path, text in texts(page) if text and path in slots[-1]]
+    for kind in slots:
+        if inside := [text for path, text in blocks if text and path in kind]:
+            return "\n".join(inside)
+    return ""
 
 
 def _wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,7 +252,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     others = [c for c in rows.columns if c not in ("host", "html")]
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots: dict[str, frozenset] = {}
+        slots: dict[str, list[frozenset]] = {}
         for batch in batches:
             *kept, page, wrapper = batch.columns
             found = []

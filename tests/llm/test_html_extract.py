@@ -27,6 +27,13 @@ def test_page_without_article_element():
     assert H.main_text(plain, H.article_slots(H.page_wrapper(plain))) == "just text\ntail"
 
 
+def test_pages_of_one_host_with_different_containers(spark):
+    bodies = ["<article><p>a</p></article><main><p>x</p></main>", "<main><p>b</p></main><p>x</p>", '<div class="content"><p>c</p></div>', "<p>d</p>"]
+    rows = [(i, url, f"<body><nav>menu</nav>{b}</body>") for i, b in enumerate(bodies) for url in ("http://h.example/x", None)]
+    out = H.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted(r.text for r in out) == list("aabbccdd")
+
+
 def test_mismatches_become_optional_and_repeated_groups():
     a, b = (H.page_wrapper(f"<body><div>{x}</div></body>") for x in ("<h1>t</h1><p>a</p>", "<p>a</p><p>b</p><table></table>"))
     assert H.expression(H.align(a, b)) == "(body(div(h1(#)? p(#)+ table()?)))"
