@@ -20,8 +20,6 @@ from promiseflow.llm import words as W
 from promiseflow.session import materialize, ship_package
 
 SIMILARITY = 0.8
-#: Lines with fewer different words are left alone.
-LEAST_WORDS = 5
 #: Cells that count words by hash, in this many chunks: 16 MB at any corpus size.
 CELLS, CHUNKS = 1 << 24, 64
 #: Lists of lines up to so many numbers (16 MB) are broadcast; longer ones are joined by a shuffle.
@@ -129,7 +127,7 @@ def _prefix_size(size: np.ndarray, similarity: float) -> np.ndarray:
 
 
 def line_sets(docs: DataFrame, ranks: np.ndarray, similarity: float = SIMILARITY) -> DataFrame:
-    """One row per line with enough words: doc_id, line, code of its word set, and its prefix.
+    """One row per line with words: doc_id, line, code of its word set, and its prefix.
 
     ``words`` holds the set in codes of three bytes, rarest word first; ``prefix``
     the last words of its prefix, those that occur more than once in the corpus,
@@ -146,7 +144,6 @@ def line_sets(docs: DataFrame, ranks: np.ndarray, similarity: float = SIMILARITY
             line, code, rank, row = line[order], words.code[order], rank[order], words.row[order]
             new = np.ones(len(line), bool)
             new[1:] = (line[1:] != line[:-1]) | (code[1:] != code[:-1])
-            new &= np.bincount(line, new)[line] >= LEAST_WORDS if len(line) else new
             line, code, rank, row = line[new], code[new], rank[new], row[new]
             start = np.flatnonzero(np.diff(line, prepend=-1))
             if not len(start):
@@ -354,8 +351,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Take repeated lines out of ``text``; add n_removed, how many went.
 
-    A line with under five different words always stays, so do empty lines. A
-    document keeps its row even if no line is left; null texts stay null. Rows
+    Lines without words always stay. A document keeps its row even if no line is left; null texts stay null. Rows
     that share a doc_id lose the lines found repeated in any of them, and rows
     without one stay whole. Other columns stay, but one named n_removed is replaced.
     """

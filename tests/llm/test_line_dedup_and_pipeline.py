@@ -29,7 +29,7 @@ def brute_force(docs):
         lines = []
         for line in (text or "").split("\n"):
             words = set(line.split())
-            if len(words) >= 5:
+            if words:
                 if not any(len(words & e) >= 0.8 * len(words | e) - 1e-9 for e in earlier):
                     lines.append(line)
                 earlier.append(words)
@@ -48,6 +48,12 @@ def test_later_matches_go(spark):
     assert line_dedup.remove_repeated_lines(docs.where("false")).count() == 0
 
 
+def test_short_lines_go_too(spark):
+    texts = ["All rights reserved.\none", "x y\nAll rights reserved.\none", "a b c d", "a b c d e"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()} == {0: texts[0], 1: "x y", 2: "a b c d", 3: ""}
+
+
 def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, tmp_path):
     def text(n=80):
         return " ".join(f"{random.choice(VOCAB)}{random.choice(VOCAB)}" for _ in range(n))
