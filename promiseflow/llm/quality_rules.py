@@ -25,12 +25,15 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_rep
 #: Signals of a document, high when it is junk, and the least excess over the median that counts as unusual.
 SIGNALS = {
     "symbol_share": ("n_symbols / word_chars", 0.03),
-    "repeat_line_share": ("n_dup_lines / n_lines", 0.5),
-    "repeat_word_share": ("n_repeat_words / n_words", 0.5),
+    "repeat_line_share": ("n_dup_lines / n_lines", 0.2),
+    "repeat_word_share": ("n_repeat_words / n_words", 0.1),
     "capital_share": ("n_capitals / word_chars", 0.3),
     "word_length": ("word_chars / n_words", 5.0),
 }
-#: How far the usual range reaches above the median, in distances between the median and the 90th percentile.
+#: Signals that most documents lack have no spread below the median; this upper quantile tells how common they are.
+#: Symbols may mark more than a tenth of a source as junk; the worst repetition is out before, by the base rules.
+UPPER = {"symbol_share": 0.8, "repeat_line_share": 0.9, "repeat_word_share": 0.9}
+#: How far the usual range reaches above the median, in distances between the median and an outer quantile.
 FENCE = 6.0
 #: Groups with fewer documents use the sketch of their language, and small languages that of the table.
 LEAST_GROUP = 100
@@ -90,6 +93,7 @@ def thresholds(signals: DataFrame, fence: float = FENCE, least: int = LEAST_GROU
     One row per (lang, source), null values included, with ``<signal>_high``: the
     median plus ``fence`` times the distance between the median and the nearer of
     the outer deciles, so that a tenth or more of junk doesn't stretch the range.
+    For the signals in ``UPPER`` it is the distance to their upper quantile.
     """
     names = list(SIGNALS)
     by_source = signals.groupBy("lang", "source").agg(
@@ -104,8 +108,9 @@ def thresholds(signals: DataFrame, fence: float = FENCE, least: int = LEAST_GROU
     for s in names:
         sketch = F.when(F.col("n") >= least, F.col(s)).when(F.col("n_lang") >= least, F.col(f"{s}_lang")).otherwise(
             F.col(f"{s}_all"))
-        low, mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5, 0.9))
-        reach = F.greatest(fence * F.least(mid - low, high - mid), F.lit(SIGNALS[s][1]))
+        low, mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5, UPPER.get(s, 0.9)))
+        spread = high - mid if s in UPPER else F.least(mid - low, high - mid)
+        reach = F.greatest(fence * spread, F.lit(SIGNALS[s][1]))
         ranges.append((mid + reach).alias(f"{s}_high"))
     return joined.select("lang", "source", *ranges)
 

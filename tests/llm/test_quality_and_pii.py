@@ -50,6 +50,16 @@ def test_unusual_documents_of_a_source_are_rejected(spark):
     assert all(r.kept == (r.doc_id % 9 != 0) for r in out.collect())
 
 
+def test_repetition_is_judged_by_what_the_source_usually_has(spark):
+    def text(i, repeated):
+        words = [f"word{i}x{k}" for k in range(100)]
+        return " ".join(words[:100 - repeated] + words[:repeated // 2] * 2)
+
+    rows = [(i, text(i, 20 if i % 2 and i % 10 < 4 or i == 300 else 0), "en", f"s{i % 2}") for i in range(600)]
+    out = quality_rules.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in out.collect() if not r.kept} == {300}
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert quality_rules.quality_verdicts(empty).count() == 0
