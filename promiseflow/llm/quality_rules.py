@@ -3,8 +3,8 @@
 Each document gets counts over its whole text. Instead of one fixed cutoff per
 signal, the spread of the signal among documents of the same language and
 source decides what is unusual there: every group keeps a mergeable quantile
-sketch per signal, small groups borrow the merged sketch of their language (or
-of the whole table), and a document is rejected when a signal lies far above
+sketch per signal, the smaller a group is the more the merged sketch of its
+language (and of the whole table) counts, and a document is rejected when a signal lies far above
 its group's usual range.
 """
 
@@ -35,8 +35,8 @@ SIGNALS = {
 UPPER = {"symbol_share": 0.8, "repeat_line_share": 0.9, "repeat_word_share": 0.9}
 #: How far the usual range reaches above the median, in distances between the median and an outer quantile.
 FENCE = 6.0
-#: Groups with fewer documents use the sketch of their language, and small languages that of the table.
-LEAST_GROUP = 100
+#: A group of so many documents counts as much as its language does, and a language of this size as much as the table.
+EVEN_GROUP = 100
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +87,7 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def thresholds(signals: DataFrame, fence: float = FENCE, least: int = LEAST_GROUP) -> DataFrame:
+def thresholds(signals: DataFrame, fence: float = FENCE, even: int = EVEN_GROUP) -> DataFrame:
     """Highest usual value of every signal per language and source, from quantile sketches that merge.
 
     One row per (lang, source), null values included, with ``<signal>_high``: the
@@ -104,11 +104,19 @@ def thresholds(signals: DataFrame, fence: float = FENCE, least: int = LEAST_GROU
     whole = by_source.agg(*(F.kll_merge_agg_double(s).alias(f"{s}_all") for s in names))
     joined = (by_source.alias("s").join(by_lang.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
               .select("s.*", *(c for c in by_lang.columns if c != "lang")).join(whole))
+
+    def blended(signal: str, q: float) -> Column:
+        own, lang, table = (F.kll_sketch_get_quantile_double(signal + x, F.lit(q)) for x in ("", "_lang", "_all"))
+        return mixed(F.col("n"), own, mixed(F.col("n_lang"), lang, table))
+
+    def mixed(n: Column, own: Column, wider: Column) -> Column:
+        # By the square of the size, so that a large group is judged almost by itself.
+        trust = 1 / (1 + F.pow(even / n, F.lit(2.0)))
+        return trust * own + (1 - trust) * wider
+
     ranges = []
     for s in names:
-        sketch = F.when(F.col("n") >= least, F.col(s)).when(F.col("n_lang") >= least, F.col(f"{s}_lang")).otherwise(
-            F.col(f"{s}_all"))
-        low, mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5, UPPER.get(s, 0.9)))
+        low, mid, high = (blended(s, q) for q in (0.1, 0.5, UPPER.get(s, 0.9)))
         spread = high - mid if s in UPPER else F.least(mid - low, high - mid)
         reach = F.greatest(fence * spread, F.lit(SIGNALS[s][1]))
         ranges.append((mid + reach).alias(f"{s}_high"))

@@ -60,6 +60,17 @@ def test_repetition_is_judged_by_what_the_source_usually_has(spark):
     assert {r.doc_id for r in out.collect() if not r.kept} == {300}
 
 
+def test_thresholds_move_smoothly_as_a_source_grows(spark):
+    high = []
+    for n in (99, 101):
+        rows = [("en", "large", 4 + i % 3 * 1.0) for i in range(1000)] + [("en", "small", 14 + i % 7 * 1.0) for i in range(n)]
+        signals = spark.createDataFrame(rows, "lang string, source string, word_length double")
+        for s in quality_rules.SIGNALS:
+            signals = signals if s == "word_length" else signals.selectExpr("*", f"0D as {s}")
+        high.append(quality_rules.thresholds(signals).where("source = 'small'").first().word_length_high)
+    assert abs(high[0] - high[1]) < 0.5
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert quality_rules.quality_verdicts(empty).count() == 0
