@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promiseflow.llm import (byte_bpe, chat, decontamination, html_extract, line_dedup, pii, quality_rules, simhash,
-                             substring_dedup, token_files)
+from promiseflow.llm import (byte_bpe, chat, decontamination, html_extract, line_dedup, merge_automaton, pii, quality_rules,
+                             simhash, substring_dedup, token_files)
 from promiseflow.session import scratch_path
 
 
@@ -44,6 +44,17 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def automaton_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode every document with the tokenization automaton of the byte vocabulary, decode it again, and digest both."""
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    encoded = merge_automaton.encode_texts(docs, vocabulary).select("doc_id", "token_ids")
+    return merge_automaton.decode_ids(encoded, vocabulary).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
 def token_file_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Write every document's ids to sequence files and list the documents as read back from them."""
     words = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
