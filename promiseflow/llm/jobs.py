@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promiseflow.llm import (byte_bpe, chat, decontamination, html_extract, line_dedup, merge_automaton, pii, quality_rules,
-                             simhash, substring_dedup, token_files)
+                             repetition, simhash, substring_dedup, token_files)
 from promiseflow.session import scratch_path
 
 
@@ -95,3 +95,21 @@ def line_dedup_texts(spark: SparkSession, folder: str) -> DataFrame:
 def recurring_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of fifty words or more that documents share with earlier ones."""
     return substring_dedup.repeated_passages(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words of every document: how many, the longest one, and digests of all and of what is left.
+
+    Of runs of equal length the first counts, then the one with the smallest period;
+    documents without runs have nulls there.
+    """
+    found = repetition.collapse_repetition(docs.select("doc_id", "text"))
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"], r["length"])))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return (found.withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"),
+                    F.col("longest.length").alias("length"), F.col("longest.period").alias("period"),
+                    F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+                    F.sha2(F.concat_ws("", F.transform(lines, lambda line: F.concat(line, F.lit("\n")))).cast("binary"), 256)
+                    .alias("runs_sha256"),
+                    F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256")))
