@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promiseflow.llm import (byte_bpe, chat, decontamination, html_extract, line_dedup, merge_automaton, pii, quality_rules,
-                             repetition, simhash, substring_dedup, token_files)
+                             repetition, simhash, spelling, substring_dedup, token_files)
 from promiseflow.session import scratch_path
 
 
@@ -113,3 +113,8 @@ def repetition_report(docs: DataFrame) -> DataFrame:
                     F.sha2(F.concat_ws("", F.transform(lines, lambda line: F.concat(line, F.lit("\n")))).cast("binary"), 256)
                     .alias("runs_sha256"),
                     F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256")))
+
+
+def spelling_report(docs: DataFrame) -> DataFrame:
+    """Words of seven letters or more that occur twice or more, with their usual form where they look misspelt."""
+    return spelling.spelling_variants(spelling.word_counts(docs))
