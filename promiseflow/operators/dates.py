@@ -4,17 +4,21 @@
 + residual_buffer * production_buffer + 1)`` days; ``buffer_duedate = as_of +
 floor(procurement_buffer + production_buffer)`` days; the final ``due_date`` is
 the latest of the customer date and the two computed dates, each first taken
-as its maximum over the line's rows.
+as its maximum over the line's rows. Columns named in ``by`` are carried along and
+tell apart runs computed together, such as several queue orders.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import add_whole_days
+from .lines import line_ctes
+from .queue import SUPPLIED
 
 FOL_DATE_COLUMNS = ("order_id", "item_id", "cr_duedate", "seq", "residual_buffer", "procurement_buffer",
                     "production_buffer", "ccr_code_with_max_fol", "fol_duedate")
@@ -32,35 +36,58 @@ def attach_item_buffers(top_lines: DataFrame, item_plant_buffers: DataFrame) ->
             .drop("_org", "_item"))
 
 
-def fol_due_date(top_lines: DataFrame, item_plant_buffers: DataFrame, as_of: dt.date) -> DataFrame:
+def fol_due_date(top_lines: DataFrame, item_plant_buffers: DataFrame, as_of: dt.date, by: tuple[str, ...] = ()) -> DataFrame:
     """Load-based promise date per line and buffer row."""
     days = (F.col("max_orderload_on_ccr") / 1440.0 + F.col("max_fol_on_ccr") / 1440.0
             + F.col("residual_buffer") * F.col("production_buffer") + 1.0)
     return (attach_item_buffers(top_lines, item_plant_buffers)
             .withColumn("fol_duedate", add_whole_days(as_of, days))
-            .select(*FOL_DATE_COLUMNS))
+            .select(*by, *FOL_DATE_COLUMNS))
 
 
-def buffer_due_date(fol_dates: DataFrame, as_of: dt.date) -> DataFrame:
+def buffer_due_date(fol_dates: DataFrame, as_of: dt.date, by: tuple[str, ...] = ()) -> DataFrame:
     """Adds the buffer-based promise date; no extra day."""
     days = F.col("procurement_buffer") + F.col("production_buffer")
-    return fol_dates.withColumn("buffer_duedate", add_whole_days(as_of, days)).select(*BUFFER_DATE_COLUMNS)
+    return fol_dates.withColumn("buffer_duedate", add_whole_days(as_of, days)).select(*by, *BUFFER_DATE_COLUMNS)
 
 
-def final_due_date(buffer_dates: DataFrame) -> DataFrame:
+def final_due_date(buffer_dates: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Adds ``due_date``: latest of the three candidates, each maximised per line.
 
     ``greatest`` skips nulls, so the result is null only when all three are.
-    Rows keep their multiplicity; the output is sorted by seq (nulls last),
-    order_id, item_id.
+    Rows keep their multiplicity.
     """
-    line = Window.partitionBy("order_id", "item_id")
+    line = Window.partitionBy(*by, "order_id", "item_id")
     due = F.greatest(F.max("cr_duedate").over(line), F.max("fol_duedate").over(line),
                      F.max("buffer_duedate").over(line))
-    return (buffer_dates.withColumn("due_date", due)
-            .select(*DUE_DATE_COLUMNS)
-            .orderBy(F.col("seq").asc_nulls_last(), F.col("order_id").asc_nulls_last(),
-                     F.col("item_id").asc_nulls_last()))
+    return buffer_dates.withColumn("due_date", due).select(*by, *DUE_DATE_COLUMNS)
+
+
+def in_report_order(due: DataFrame) -> DataFrame:
+    """Sorted by seq (nulls last), order_id, item_id."""
+    return due.orderBy(*(F.col(c).asc_nulls_last() for c in ("seq", "order_id", "item_id")))
+
+
+def one_per_line(due: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Each line once, however many buffer rows it has, with its request date and promise date."""
+    return due.groupBy(*by, "order_id", "item_id").agg(F.max("cr_duedate").alias("cr_duedate"), F.max("due_date").alias("due_date"))
+
+
+def due_date_changes(prior: DataFrame, current: DataFrame) -> DataFrame:
+    """How each line's promise date moved between two due-date tables.
+
+    ``change`` is added or removed for a line of only one table, else later, earlier or same by
+    the two dates, dated or undated when just the new or just the old one exists.
+    """
+    before = one_per_line(prior).select("order_id", "item_id", F.col("due_date").alias("prior_due_date"), F.lit(True).alias("_before"))
+    now = one_per_line(current).select("order_id", "item_id", "due_date", F.lit(True).alias("_now"))
+    old, new = F.col("prior_due_date"), F.col("due_date")
+    change = (F.when(F.col("_before").isNull(), "added").when(F.col("_now").isNull(), "removed")
+              .when(old.eqNullSafe(new), "same").when(old.isNull(), "dated").when(new.isNull(), "undated")
+              .when(new > old, "later").otherwise("earlier"))
+    return before.join(now, ["order_id", "item_id"], "full").select(
+        "order_id", "item_id", "prior_due_date", "due_date", F.date_diff("due_date", "prior_due_date").cast("long").alias("shift_days"),
+        change.alias("change"))
 
 
 # Reference statements in DuckDB SQL. ``$AS_OF`` stands for the run date as
@@ -71,11 +98,10 @@ def _add_days_sql(days: str) -> str:
             f"THEN DATE '$AS_OF' + CAST(floor(round({days}, 9)) AS INTEGER) END")
 
 
-def date_ctes(bom: bool = True, nulls: str = "propagate") -> str:
-    from .lines import line_ctes
+def date_ctes(bom: bool = True, nulls: str = "propagate", order_by: Sequence[str] = SUPPLIED) -> str:
     fol_days = ("max_orderload_on_ccr / 1440.0 + max_fol_on_ccr / 1440.0 "
                 "+ residual_buffer * production_buffer + 1.0")
-    return line_ctes(bom, nulls) + f""",
+    return line_ctes(bom, nulls, order_by) + f""",
 fol_dates AS (
   SELECT t.order_id, t.item_id, t.cr_duedate, t.seq, t.residual_buffer, b.procurement_buffer,
          b.production_buffer, t.ccr_code_with_max_fol,
@@ -106,3 +132,16 @@ DUE_DATE_REPORT_SQL = (
     "strftime(fol_duedate, '%Y-%m-%d') AS fol_duedate, strftime(buffer_duedate, '%Y-%m-%d') AS buffer_duedate, "
     "strftime(due_date, '%d-%m-%Y') AS due_date FROM final_dates\n"
     "ORDER BY seq ASC NULLS LAST, order_id ASC NULLS LAST, item_id ASC NULLS LAST")
+
+# The earlier run: the sequence exported before, a week earlier.
+_PRIOR_CTES = (date_ctes(nulls="zero").replace("FROM sequenced_orders", "FROM prior_sequenced_orders")
+               .replace("DATE '$AS_OF'", "(DATE '$AS_OF' - 7)"))
+DUE_DATE_CHANGES_SQL = f"""SELECT order_id, item_id, b.due_date AS prior_due_date, n.due_date,
+       CAST(n.due_date - b.due_date AS BIGINT) AS shift_days,
+       CASE WHEN b.here IS NULL THEN 'added' WHEN n.here IS NULL THEN 'removed'
+            WHEN b.due_date IS NULL AND n.due_date IS NULL THEN 'same'
+            WHEN b.due_date IS NULL THEN 'dated' WHEN n.due_date IS NULL THEN 'undated'
+            WHEN n.due_date > b.due_date THEN 'later' WHEN n.due_date < b.due_date THEN 'earlier' ELSE 'same' END AS change
+FROM (WITH {_PRIOR_CTES} SELECT DISTINCT order_id, item_id, due_date, 1 AS here FROM final_dates) b
+FULL JOIN (WITH {date_ctes(nulls="zero")} SELECT DISTINCT order_id, item_id, due_date, 1 AS here FROM final_dates) n
+USING (order_id, item_id)"""

@@ -7,9 +7,13 @@ window functions share one partitioning and ordering so Spark sorts once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .queue import SUPPLIED, fol_ctes
+
 LINE = ("order_id", "item_id")
 
 PROFILE_COLUMNS = ("order_id", "item_id", "cr_duedate", "seq", "plant_code", "ccr_id", "ccr_code",
@@ -51,8 +55,8 @@ def bottleneck_ccr(fol_rows: DataFrame) -> DataFrame:
             .select(*LINE, _bottleneck(F.col("_b"), F.col("_m")).alias("ccr_code_with_max_fol")))
 
 
-def _with_line_summary(fol_rows: DataFrame, order: list[Column]) -> DataFrame:
-    w = Window.partitionBy(*LINE).orderBy(*order)
+def _with_line_summary(fol_rows: DataFrame, order: list[Column], by: tuple[str, ...] = ()) -> DataFrame:
+    w = Window.partitionBy(*by, *LINE).orderBy(*order)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     max_fol = F.max("fol_on_ccr").over(whole)
     return (fol_rows
@@ -77,20 +81,20 @@ def fol_profile(fol_rows: DataFrame) -> DataFrame:
     return keyed.select(*PROFILE_COLUMNS).unionByName(unkeyed.select(*PROFILE_COLUMNS))
 
 
-def top_residual_buffer(fol_rows: DataFrame) -> DataFrame:
+def top_residual_buffer(fol_rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per line: the row with the largest residual buffer over its resources.
 
     Ties go to the lowest seq, then the lowest ccr_id. Computed in the same
-    window pass as the line maxima and bottleneck.
+    window pass as the line maxima and bottleneck. With ``by``, a line has a row
+    for each value of these columns, such as the queue orders being compared.
     """
-    summary = _with_line_summary(fol_rows.where(_has_line()), _residual_order())
-    return summary.where(F.col("_rn") == 1).select(*TOP_COLUMNS)
+    summary = _with_line_summary(fol_rows.where(_has_line()), _residual_order(), by)
+    return summary.where(F.col("_rn") == 1).select(*by, *TOP_COLUMNS)
 
 
 # Reference statements in DuckDB SQL, over the ``fol`` CTE of the queue statements.
-def line_ctes(bom: bool = True, nulls: str = "propagate") -> str:
-    from .queue import fol_ctes
-    return fol_ctes(bom, nulls) + """,
+def line_ctes(bom: bool = True, nulls: str = "propagate", order_by: Sequence[str] = SUPPLIED) -> str:
+    return fol_ctes(bom, nulls, order_by) + """,
 line_summary AS (
   SELECT order_id, item_id, max(orderload_on_ccr) AS max_orderload_on_ccr, max(fol_on_ccr) AS max_fol_on_ccr,
          CASE WHEN max(fol_on_ccr) IS NOT NULL THEN

@@ -1,25 +1,27 @@
 """Running queue depth (FOL) on each resource.
 
-A resource's queue is its load rows ordered by ``seq`` (nulls last), then
-``order_id``, ``item_id`` and the load (nulls last). The first row of a queue
-gets the opening backlog ``fol_in_days * 1440``; every later row adds its own
-load. Under ``nulls="propagate"`` a missing backlog, or a null load after the
-first row, voids that row and every later one; under ``nulls="zero"`` both
-count as 0.
+A resource's queue is its load rows in queue order: by default ``seq``, else any
+list of SQL expressions over the load rows, then always ``order_id``, ``item_id``
+and the load, all ascending with nulls last. The first row of a queue gets the
+opening backlog ``fol_in_days * 1440``; every later row adds its own load. Under
+``nulls="propagate"`` a missing backlog, or a null load after the first row, voids
+that row and every later one; under ``nulls="zero"`` both count as 0.
 
 A window per resource would run each queue in one task, and one resource is on
 most routes. So every queue, small or large, is a prefix sum in two levels:
 
-1. The load rows are range-partitioned by resource and the full queue order and
-   written once to the shared work folder with their partition number, so a hot
-   queue covers many partitions, whatever its keys look like.
-2. One aggregate per (queue, partition) totals loads and null counts; a running
-   sum over these few rows gives each partition's offset.
-3. A window per (queue, partition) finishes the sum inside each range.
+1. The load rows are written once to the shared work folder. About one row in
+   ``RANGE_ROWS``, chosen by its hash, splits its queue there: ranges have about
+   that many rows each, whatever the keys look like.
+2. One aggregate per range totals loads and null counts before any shuffle; a
+   running sum over these few rows gives each range's offset.
+3. One shuffle by queue and range, and a window per range, finish the sum.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,10 @@ from .. import session
 
 MINUTES_PER_DAY = 1440.0
 
+#: Rows of a queue that one task sums up, on average; more if there were more than ``MOST_RANGES`` ranges.
+RANGE_ROWS = 100_000
+MOST_RANGES = 2**15
+
 FOL_COLUMNS = ("order_id", "item_id", "cr_duedate", "seq", "plant_code", "ccr_id", "ccr_code",
                "residual_buffer", "orderload_on_ccr", "fol_in_days", "fol_on_ccr")
 
@@ -34,91 +40,93 @@ FROM_ZERO_COLUMNS = ("order_id", "item_id", "cr_duedate", "seq", "plant_code", "
                      "residual_buffer", "orderload_on_ccr", "fol_on_ccr")
 
 LOAD = "orderload_on_ccr"
+SUPPLIED = ("seq",)
 
 
-def queue_order(load: str = LOAD) -> list[Column]:
-    return [F.col("seq").asc_nulls_last(), F.col("order_id").asc_nulls_last(),
-            F.col("item_id").asc_nulls_last(), F.col(load).asc_nulls_last()]
+def queue_order(order_by: Sequence[str] = SUPPLIED) -> list[Column]:
+    """The full queue order: the given SQL expressions, then order, item and load."""
+    return [F.expr(e) for e in (*order_by, "order_id", "item_id", LOAD)]
 
 
-def _sort_key(load: str) -> Column:
-    """The queue order as one null-free, comparable struct."""
-    return F.struct(
-        F.col("seq").isNull().alias("k0"), F.coalesce(F.col("seq"), F.lit(0)).alias("k1"),
-        F.col("order_id").isNull().alias("k2"), F.coalesce(F.col("order_id"), F.lit("")).alias("k3"),
-        F.col("item_id").isNull().alias("k4"), F.coalesce(F.col("item_id"), F.lit("")).alias("k5"),
-        F.col(load).isNull().alias("k6"), F.coalesce(F.col(load), F.lit(0.0)).alias("k7"))
+def place(order: list[Column]) -> Column:
+    """A row's place in queue order as one comparable value that sorts nulls last."""
+    return F.struct(*(part for c in order for part in (c.isNull(), c)))
 
 
-def _assign_buckets(rows: DataFrame, queue: str, load: str) -> DataFrame:
-    """Write the rows once in queue order; add their range and whether they tie with the queue's first row."""
-    rows = session.materialize(rows, "load-rows")  # the range partitioning reads them twice
-    df = session.materialize(rows.repartitionByRange(F.col(queue).asc_nulls_last(), *queue_order(load))
-                             .withColumn("_bucket", F.spark_partition_id()), "queue-rows")
-    first = df.groupBy(queue).agg(F.min(_sort_key(load)).alias("_first_key"))
-    # One row per queue: bounded by the number of resources.
-    return df.join(F.broadcast(first), queue, "left").withColumn("_is_first_key", _sort_key(load) == F.col("_first_key"))
+def split_queues(rows: DataFrame, queue: list[str], order: list[Column], range_rows: int) -> DataFrame:
+    """Add ``_range``, which numbers stretches of about ``range_rows`` rows along each queue."""
+    splits = (rows.where(F.pmod(F.xxhash64(*queue, *order), F.lit(range_rows)) == 0)
+              .groupBy(*queue).agg(F.array_sort(F.collect_set(place(order))).alias("_splits")))
+    # At most about MOST_RANGES splits in all. Binary search: how many of them come up to the row's place.
+    steps = F.array(*(F.lit(2**i) for i in reversed(range(MOST_RANGES.bit_length() + 1))))
+    passed = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get("_splits", at + step - 1) <= F.col("_key"), at + step).otherwise(at))
+    return (rows.join(F.broadcast(splits), queue, "left").withColumn("_key", place(order))
+            .withColumn("_range", F.when(F.col("_splits").isNull(), 0).otherwise(passed)).drop("_splits"))
 
 
-def queue_sums(rows: DataFrame, queue: str, *, load: str = LOAD, exclude_first: bool, inclusive: bool) -> DataFrame:
-    """Prefix sums of ``load`` along each queue, as ``_qsum``, and of its nulls, as ``_qnulls``.
+def queue_sums(rows: DataFrame, queue: list[str], order: list[Column], *, exclude_first: bool, inclusive: bool,
+               range_rows: int | None = None) -> DataFrame:
+    """Prefix sums of the load along each queue, as ``_qsum``, and of its nulls, as ``_qnulls``.
 
     ``inclusive`` counts rows up to and including the current one, otherwise
     only earlier rows. ``exclude_first`` leaves out the queue's first row.
     """
-    df = _assign_buckets(rows, queue, load)
-    val = F.col(load)
-    skip = F.col("_is_first_key") if exclude_first else F.lit(False)
-    totals = df.groupBy(queue, "_bucket").agg(
-        F.sum(F.when(~skip, val)).alias("_bsum"),
-        F.sum(F.when(~skip & val.isNull(), 1).otherwise(0)).alias("_bnulls"),
-        F.sum(F.when(skip, 1).otherwise(0)).alias("_bfirst"),
-        F.first("_first_key").alias("_fk"))
-    if exclude_first:
-        # Rows tied with the queue's first row on every ordering column: all
-        # but one of them count, and they carry the first row's load.
-        first_load = F.when(~F.col("_fk.k6"), F.col("_fk.k7"))
-        extra = F.greatest(F.col("_bfirst") - 1, F.lit(0))
-        bsum = F.coalesce(F.col("_bsum"), F.lit(0.0)) + F.coalesce(extra * first_load, F.lit(0.0))
-        bnulls = F.col("_bnulls") + F.when(first_load.isNull(), extra).otherwise(0)
-    else:
-        bsum = F.coalesce(F.col("_bsum"), F.lit(0.0))
-        bnulls = F.col("_bnulls")
-    prev = Window.partitionBy(queue).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (totals
-               .withColumn("_off_sum", F.coalesce(F.sum(bsum).over(prev), F.lit(0.0)))
-               .withColumn("_off_nulls", F.coalesce(F.sum(bnulls).over(prev), F.lit(0)))
-               .select(queue, "_bucket", "_off_sum", "_off_nulls"))
-    # At most one row per queue and partition.
-    df = df.join(offsets, [queue, "_bucket"], "left")
-    local = Window.partitionBy(queue, "_bucket").orderBy(*queue_order(load))
-    frame = local.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    rows = session.materialize(rows, "load-rows")
+    ranged = split_queues(rows, queue, order, range_rows or max(RANGE_ROWS, rows.count() // MOST_RANGES))
+    load, missing = F.col(LOAD), F.col(LOAD).isNull().cast("long")
+    totals = ranged.groupBy(*queue, "_range").agg(
+        F.sum(load).alias("_sum"), F.sum(missing).alias("_nulls"), F.min(F.struct("_key", LOAD)).alias("_first"))
+    along = Window.partitionBy(*queue).orderBy("_range")
+    before = along.rowsBetween(Window.unboundedPreceding, -1)
+    first = F.first(f"_first.{LOAD}").over(before)
+    sum_before, nulls_before = F.coalesce(F.sum("_sum").over(before), F.lit(0.0)), F.coalesce(F.sum("_nulls").over(before), F.lit(0))
+    begins = F.row_number().over(along) == 1
     if exclude_first:
-        is_first = F.col("_is_first_key") & (F.row_number().over(local) == 1)
-        df = df.withColumn("_skip", is_first)
-    else:
-        df = df.withColumn("_skip", F.lit(False))
-    counted = F.when(~F.col("_skip"), val)
-    local_sum = F.coalesce(F.sum(counted).over(frame), F.lit(0.0))
-    local_nulls = F.coalesce(F.sum(F.when(~F.col("_skip") & val.isNull(), 1).otherwise(0)).over(frame), F.lit(0))
-    return (df.withColumn("_qsum", F.col("_off_sum") + local_sum)
-            .withColumn("_qnulls", F.col("_off_nulls") + local_nulls)
-            .drop("_bucket", "_is_first_key", "_first_key", "_off_sum", "_off_nulls", "_skip"))
+        sum_before -= F.coalesce(first, F.lit(0.0))
+        nulls_before -= F.when(~begins & first.isNull(), 1).otherwise(0)
+    # One row per range.
+    offsets = totals.select(*queue, "_range", begins.alias("_begins"), sum_before.alias("_sum_before"),
+                            nulls_before.alias("_nulls_before"))
+    within = Window.partitionBy(*queue, "_range").orderBy(*(c.asc_nulls_last() for c in order))
+    frame = within.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    counts = ~(F.col("_begins") & (F.row_number().over(within) == 1)) if exclude_first else F.lit(True)
+    return (ranged.drop("_key").join(F.broadcast(offsets), [*queue, "_range"], "left")
+            .withColumn("_counts", counts)
+            .withColumn("_qsum", F.col("_sum_before") + F.coalesce(F.sum(F.when(F.col("_counts"), load)).over(frame), F.lit(0.0)))
+            .withColumn("_qnulls", F.col("_nulls_before") + F.coalesce(F.sum(F.when(F.col("_counts"), missing)).over(frame), F.lit(0))))
+
+
+def _depth(nulls: str) -> Column:
+    """Queue depth in minutes from the opening backlog and the sums along the queue."""
+    opening = F.col("fol_in_days") * F.lit(MINUTES_PER_DAY)
+    if nulls == "propagate":
+        return F.when(F.col("_qnulls") == 0, opening + F.col("_qsum"))
+    if nulls == "zero":
+        return F.coalesce(opening, F.lit(0.0)) + F.col("_qsum")
+    raise ValueError(f"unknown null policy {nulls!r}")
 
 
-def running_fol(load_rows: DataFrame, fol_data: DataFrame, *, nulls: str = "propagate") -> DataFrame:
+def running_fol(load_rows: DataFrame, fol_data: DataFrame, *, nulls: str = "propagate", order_by: Sequence[str] = SUPPLIED,
+                range_rows: int | None = None) -> DataFrame:
     """Queue position in minutes per load row, from the resource's opening backlog."""
-    if nulls not in ("propagate", "zero"):
-        raise ValueError(f"unknown null policy {nulls!r}")
-    rows = (load_rows.join(fol_data.select("ccr_id", "fol_in_days"), "ccr_id", "left")
-            .select(*FOL_COLUMNS[:-1]))
-    df = queue_sums(rows, "ccr_id", exclude_first=True, inclusive=True)
-    opening = F.col("fol_in_days") * F.lit(MINUTES_PER_DAY)
-    if nulls == "propagate":
-        fol = F.when(F.col("_qnulls") == 0, opening + F.col("_qsum"))
-    else:
-        fol = F.coalesce(opening, F.lit(0.0)) + F.col("_qsum")
-    return df.withColumn("fol_on_ccr", fol).select(*FOL_COLUMNS)
+    depth = _depth(nulls)
+    rows = load_rows.join(fol_data.select("ccr_id", "fol_in_days"), "ccr_id", "left").select(*FOL_COLUMNS[:-1])
+    df = queue_sums(rows, ["ccr_id"], queue_order(order_by), exclude_first=True, inclusive=True, range_rows=range_rows)
+    return df.withColumn("fol_on_ccr", depth).select(*FOL_COLUMNS)
+
+
+def running_fol_by_order(load_rows: DataFrame, fol_data: DataFrame, orders: Mapping[str, Sequence[str]], *,
+                         nulls: str = "propagate") -> DataFrame:
+    """``running_fol`` under several named queue orders at once, told apart by the column ``queue_order``.
+
+    Each load row stands once in every order's queue; one prefix sum serves them all.
+    """
+    depth = _depth(nulls)
+    rows = (load_rows.join(fol_data.select("ccr_id", "fol_in_days"), "ccr_id", "left").select(*FOL_COLUMNS[:-1])
+            .withColumn("queue_order", F.explode(F.array(*map(F.lit, orders)))))
+    own = [F.when(F.col("queue_order") == name, F.expr(e)) for name, order_by in orders.items() for e in order_by]
+    df = queue_sums(rows, ["queue_order", "ccr_id"], own + queue_order(()), exclude_first=True, inclusive=True)
+    return df.withColumn("fol_on_ccr", depth).select("queue_order", *FOL_COLUMNS)
 
 
 def running_fol_from_zero(load_rows: DataFrame) -> DataFrame:
@@ -127,18 +135,18 @@ def running_fol_from_zero(load_rows: DataFrame) -> DataFrame:
     The sum of all earlier loads of the same ``ccr_code`` queue, nulls skipped,
     0.0 for the first row; rows without a ``ccr_code`` get null.
     """
-    df = queue_sums(load_rows.select(*FROM_ZERO_COLUMNS[:-1]), "ccr_code", exclude_first=False, inclusive=False)
+    df = queue_sums(load_rows.select(*FROM_ZERO_COLUMNS[:-1]), ["ccr_code"], queue_order(), exclude_first=False, inclusive=False)
     fol = F.when(F.col("ccr_code").isNotNull(), F.col("_qsum"))
     return df.withColumn("fol_on_ccr", fol).select(*FROM_ZERO_COLUMNS)
 
 
 # Reference statements in DuckDB SQL. ``{load}`` names a CTE of load rows
 # (``direct_load`` or ``bom_load`` from the load statements).
-QUEUE_ORDER_SQL = ("seq ASC NULLS LAST, order_id ASC NULLS LAST, item_id ASC NULLS LAST, "
-                   "orderload_on_ccr ASC NULLS LAST")
+def queue_order_sql(order_by: Sequence[str] = SUPPLIED) -> str:
+    return ", ".join(f"{e} ASC NULLS LAST" for e in (*order_by, "order_id", "item_id", LOAD))
 
 
-def fol_ctes(bom: bool = True, nulls: str = "propagate") -> str:
+def fol_ctes(bom: bool = True, nulls: str = "propagate", order_by: Sequence[str] = SUPPLIED) -> str:
     from .load import LOAD_CTES
     load = "bom_load" if bom else "direct_load"
     if nulls == "propagate":
@@ -148,7 +156,7 @@ def fol_ctes(bom: bool = True, nulls: str = "propagate") -> str:
     return LOAD_CTES + f""",
 fol_base AS (
   SELECT l.*, f.fol_in_days,
-         row_number() OVER (PARTITION BY l.ccr_id ORDER BY {QUEUE_ORDER_SQL}) AS q_pos
+         row_number() OVER (PARTITION BY l.ccr_id ORDER BY {queue_order_sql(order_by)}) AS q_pos
   FROM {load} l LEFT JOIN c_fol_data f ON l.ccr_id = f.ccr_id),
 fol_sums AS (
   SELECT *,
@@ -169,7 +177,7 @@ def running_fol_from_zero_sql(bom: bool = True) -> str:
     return f"""WITH {LOAD_CTES}
 SELECT {', '.join(FROM_ZERO_COLUMNS[:-1])},
        CASE WHEN ccr_code IS NOT NULL THEN coalesce(sum(orderload_on_ccr) OVER (
-         PARTITION BY ccr_code ORDER BY {QUEUE_ORDER_SQL}
+         PARTITION BY ccr_code ORDER BY {queue_order_sql()}
          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) END AS fol_on_ccr
 FROM {load}"""
 

@@ -7,18 +7,20 @@ and the Greenwald-Khanna quantile sketch, whose state per group is bounded.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .dates import date_ctes
-from .queue import _sort_key
+from .dates import date_ctes, one_per_line
+from .queue import place, queue_order
 
 LATE_COLUMNS = ("order_id", "item_id", "seq", "cr_duedate", "due_date", "slip_days")
 
 
 def ccr_queue_summary(fol_rows: DataFrame) -> DataFrame:
     """Per resource: queue length, lines, total and voided load, opening and final depth."""
-    last = F.max(F.struct(_sort_key("orderload_on_ccr").alias("k"), F.col("fol_on_ccr").isNull().alias("void"),
+    last = F.max(F.struct(place(queue_order()).alias("k"), F.col("fol_on_ccr").isNull().alias("void"),
                           F.col("fol_on_ccr").alias("fol")))  # among equal last rows a voided one is the last
     line = F.when(F.col("order_id").isNotNull() & F.col("item_id").isNotNull(),
                   F.struct("order_id", "item_id"))
@@ -65,6 +67,36 @@ def slack_by_bottleneck(slack: DataFrame) -> DataFrame:
     return slack.groupBy("ccr_code_with_max_fol").agg(F.count(F.lit(1)).alias("lines"), F.sum("gain_days").alias("gain_days"))
 
 
+#: Ways to queue the order book, as SQL expressions over the load rows that come before order and item.
+QUEUE_ORDERS = {
+    "supplied": ("seq",),
+    "customer_date": ("cr_duedate", "seq"),
+    "shortest_load": ("round(orderload_on_ccr, 6)", "seq"),
+}
+
+
+def queue_order_comparison(due_by_order: DataFrame) -> DataFrame:
+    """Lines, late lines and days late in all under each queue order; a line counts once."""
+    late = F.col("due_date") > F.col("cr_duedate")
+    return one_per_line(due_by_order, ("queue_order",)).groupBy("queue_order").agg(
+        F.count("*").alias("lines"), F.count_if(late).alias("late_lines"),
+        F.coalesce(F.sum(F.when(late, F.date_diff("due_date", "cr_duedate"))), F.lit(0)).cast("long").alias("late_days"))
+
+
+def ccr_work_list(fol_rows: DataFrame, ccr_master: DataFrame, as_of: dt.date) -> DataFrame:
+    """Lines that each resource should finish within its schedule horizon, with the day.
+
+    A line is done on a resource when the queue is worked off up to its last row there. Rows
+    without order or item aren't listed, though the lines behind them wait for their load.
+    """
+    days = F.floor(F.round(F.col("done_minutes") / 1440.0, 9))
+    return (fol_rows.dropna(subset=["order_id", "item_id"]).groupBy("ccr_id", "ccr_code", "order_id", "item_id")
+            .agg(F.sum("orderload_on_ccr").alias("load_minutes"), F.max("fol_on_ccr").alias("done_minutes"))
+            .join(ccr_master.select("ccr_id", "schedule_horizon"), "ccr_id")
+            .where(days < F.col("schedule_horizon"))
+            .withColumn("work_date", F.date_add(F.lit(as_of), days.cast("int"))).drop("schedule_horizon"))
+
+
 def bottleneck_counts(due: DataFrame) -> DataFrame:
     """Lines each resource bottlenecks, and how many of those its queue date sets."""
     line = F.struct("order_id", "item_id")
@@ -256,3 +288,17 @@ COMPONENT_DEMAND_BY_ITEM_SQL = f"""WITH {REPORT_CTES}
 SELECT item_code, plant_code, count(*) AS rows, count(DISTINCT order_id) AS orders,
        sum(order_remaining) AS remaining, max(updated_at) AS last_update
 FROM c_component_allocations WHERE item_code IS NOT NULL AND plant_code IS NOT NULL GROUP BY 1, 2"""
+
+QUEUE_ORDER_COMPARISON_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS queue_order, count(*) AS lines, count(*) FILTER (WHERE due_date > cr_duedate) AS late_lines,
+       CAST(coalesce(sum(due_date - cr_duedate) FILTER (WHERE due_date > cr_duedate), 0) AS BIGINT) AS late_days
+FROM (WITH {date_ctes(nulls="zero", order_by=order_by)} SELECT DISTINCT order_id, item_id, cr_duedate, due_date FROM final_dates)"""
+    for name, order_by in QUEUE_ORDERS.items())
+
+CCR_WORK_LIST_SQL = f"""WITH {date_ctes(nulls="zero")},
+work AS (
+  SELECT ccr_id, ccr_code, order_id, item_id, sum(orderload_on_ccr) AS load_minutes, max(fol_on_ccr) AS done_minutes
+  FROM fol WHERE order_id IS NOT NULL AND item_id IS NOT NULL GROUP BY ALL)
+SELECT w.*, DATE '$AS_OF' + CAST(floor(round(done_minutes / 1440.0, 9)) AS INTEGER) AS work_date
+FROM work w JOIN ccr_master m ON w.ccr_id = m.ccr_id
+WHERE floor(round(done_minutes / 1440.0, 9)) < m.schedule_horizon"""

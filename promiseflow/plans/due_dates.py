@@ -9,15 +9,15 @@ The load rows are written once on the way, for the queue; no table is collected.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.cleaning import clean_tables
-from ..operators.dates import buffer_due_date, fol_due_date, final_due_date
+from ..operators.dates import buffer_due_date, fol_due_date, final_due_date, in_report_order
 from ..operators.lines import top_residual_buffer
 from ..operators.load import order_load
-from ..operators.queue import running_fol
+from ..operators.queue import running_fol, running_fol_by_order
 from ..schemas import TABLES
 from ..session import configure
 from ..sources.tables import read_tables
@@ -46,9 +46,22 @@ def buffer_dates(t: dict[str, DataFrame], as_of: dt.date, bom: bool = True, null
     return buffer_due_date(fol_dates(t, as_of, bom, nulls), as_of)
 
 
+def promises(t: dict[str, DataFrame], as_of: dt.date, bom: bool = True, nulls: str = "propagate") -> DataFrame:
+    """Promise date of every sequenced line."""
+    return final_due_date(buffer_dates(t, as_of, bom, nulls))
+
+
 def due_dates(t: dict[str, DataFrame], as_of: dt.date, bom: bool = True, nulls: str = "propagate") -> DataFrame:
     """Promise date of every sequenced line, sorted by seq (nulls last), order_id, item_id."""
-    return final_due_date(buffer_dates(t, as_of, bom, nulls))
+    return in_report_order(promises(t, as_of, bom, nulls))
+
+
+def promises_by_order(t: dict[str, DataFrame], as_of: dt.date, orders: Mapping[str, Sequence[str]], bom: bool = True,
+                       nulls: str = "zero") -> DataFrame:
+    """Promise dates under several named queue orders, computed in one pass; ``queue_order`` tells them apart."""
+    by = ("queue_order",)
+    top = top_residual_buffer(running_fol_by_order(order_load(t, bom), t["fol_data"], orders, nulls=nulls), by)
+    return final_due_date(buffer_due_date(fol_due_date(top, t["item_plant_buffers"], as_of, by), as_of, by), by)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:

@@ -11,6 +11,7 @@ directory.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +26,12 @@ from ..operators import quality as Q
 from ..operators import queue as QU
 from ..operators import reports as R
 from ..operators import routes as RT
+from ..operators.cleaning import clean_frame
 from ..operators.cleaning import clean_sequenced_orders as _clean_seq
 from ..schemas import DIRECT_TABLES, TABLES
 from ..session import configure, scratch_path
-from ..sources.tables import read_tables
-from .due_dates import due_dates, fol_rows, load_clean, write_table
-
-def _sort() -> tuple:
-    return (F.col("seq").asc_nulls_last(), F.col("order_id").asc_nulls_last(), F.col("item_id").asc_nulls_last())
+from ..sources.tables import read_table, read_tables
+from .due_dates import fol_rows, load_clean, promises, promises_by_order, write_table
 
 REPORT_SCHEMA = ("order_id string, item_id string, cr_duedate string, seq bigint, residual_buffer double, "
                  "procurement_buffer double, production_buffer double, ccr_code_with_max_fol string, "
@@ -136,11 +135,11 @@ def buffer_due_date(spark: SparkSession, folder: str, bom: bool = True, as_of: d
 
 def _due(spark, folder, bom=True, nulls="propagate", as_of=None) -> DataFrame:
     t = load_clean(spark, folder, TABLES if bom else DIRECT_TABLES)
-    return due_dates(t, _today(as_of), bom, nulls)
+    return promises(t, _today(as_of), bom, nulls)
 
 
 def _due_written(spark, folder, bom, nulls, as_of, output, name) -> DataFrame:
-    return _written(spark, _due(spark, folder, bom, nulls, as_of), output, name).orderBy(*_sort())
+    return D.in_report_order(_written(spark, _due(spark, folder, bom, nulls, as_of), output, name))
 
 
 def due_dates_bom(spark: SparkSession, folder: str, as_of: dt.date | None = None,
@@ -177,9 +176,9 @@ def write_csv_report(df: DataFrame, path: str) -> str:
 def due_date_report(spark: SparkSession, folder: str, as_of: dt.date | None = None,
                     output: str | None = None) -> DataFrame:
     """Write the report file and return it as read back, in report order."""
-    path = write_csv_report(due_date_report_frame(_due(spark, folder, True, "propagate", as_of)),
+    path = write_csv_report(due_date_report_frame(D.in_report_order(_due(spark, folder, True, "propagate", as_of))),
                             _out(spark, output, "due_date_report"))
-    return spark.read.schema(REPORT_SCHEMA).option("header", True).option("escape", '"').csv(path).orderBy(*_sort())
+    return D.in_report_order(spark.read.schema(REPORT_SCHEMA).option("header", True).option("escape", '"').csv(path))
 
 
 # Analytics.
@@ -217,6 +216,40 @@ def line_slack_report(spark: SparkSession, folder: str, as_of: dt.date | None =
     return lines
 
 
+def queue_order_comparison(spark: SparkSession, folder: str, as_of: dt.date | None = None,
+                           orders: Mapping[str, Sequence[str]] = R.QUEUE_ORDERS) -> DataFrame:
+    """How many lines would be promised late, and by how many days, under each way to queue the order book."""
+    return R.queue_order_comparison(promises_by_order(load_clean(spark, folder), _today(as_of), orders))
+
+
+def ccr_work_list(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    """What each resource is due to finish within its schedule horizon, with the day."""
+    t = load_clean(spark, folder, BOM_LOAD_TABLES + ("fol_data",))
+    return R.ccr_work_list(fol_rows(t, True, "zero"), t["ccr_master"], _today(as_of))
+
+
+def due_date_change_log(spark: SparkSession, folder: str, as_of: dt.date | None = None, prior_as_of: dt.date | None = None,
+                        log: str | None = None) -> DataFrame:
+    """How promise dates moved since the run on the export before; added to a lasting log.
+
+    ``prior_as_of`` defaults to a week before ``as_of``. ``log`` is a folder of one table, partitioned by
+    the two dates: comparisons of other dates stay, the one of these dates is replaced. Returns
+    this comparison as the log has it.
+    """
+    as_of = _today(as_of)
+    prior_as_of = prior_as_of or as_of - dt.timedelta(days=7)
+    t = load_clean(spark, folder)
+    earlier = t | {"sequenced_orders": clean_frame(read_table(spark, folder, "prior_sequenced_orders", like="sequenced_orders"))}
+    changes = D.due_date_changes(promises(earlier, prior_as_of, True, "zero"), promises(t, as_of, True, "zero"))
+    return log_changes(changes, _out(spark, log, "due_date_change_log"), prior_as_of, as_of)
+
+
+def log_changes(changes: DataFrame, log: str, prior_as_of: dt.date, as_of: dt.date) -> DataFrame:
+    """Put one comparison in its own partition of the log, in place of an earlier one of the same dates; read it back."""
+    path = write_table(changes, f"{log}/prior_as_of={prior_as_of}/as_of={as_of}")
+    return changes.sparkSession.read.schema(changes.schema).parquet(path)
+
+
 def late_against_request(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
     return R.late_against_request(_due(spark, folder, as_of=as_of))
 
@@ -402,5 +435,4 @@ def due_dates_from_exports(spark: SparkSession, export_folder: str, as_of: dt.da
     names = TABLES if bom else DIRECT_TABLES
     loaded, _ = read_exported(spark, export_folder, names)
     t = clean_tables(typed_exports(loaded))
-    due = due_dates(t, _today(as_of), bom)
-    return _written(spark, due, output, "due_dates_from_exports").orderBy(*_sort())
+    return D.in_report_order(_written(spark, promises(t, _today(as_of), bom), output, "due_dates_from_exports"))

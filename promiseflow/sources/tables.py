@@ -60,9 +60,9 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One order-book table from ``<folder>/<table>.parquet``."""
-    return conform(spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet"), table)
+def read_table(spark: SparkSession, folder: str, table: str, like: str | None = None) -> DataFrame:
+    """One order-book table from ``<folder>/<table>.parquet``, by its own schema or that of the table ``like``."""
+    return conform(spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet"), like or table)
 
 
 def read_tables(spark: SparkSession, folder: str, tables: Iterable[str] = TABLES) -> dict[str, DataFrame]:

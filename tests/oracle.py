@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 
 TABLE_NAMES = ("plant_master", "ccr_master", "route_details", "ccr_item_type_map", "fol_data",
-               "item_master", "item_plant_buffers", "order_data", "sequenced_orders",
+               "item_master", "item_plant_buffers", "order_data", "sequenced_orders", "prior_sequenced_orders",
                "order_allocations", "component_allocations")
 
 

@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from promiseflow.operators.queue import _assign_buckets, running_fol, running_fol_from_zero
+from promiseflow.operators.queue import (queue_order, running_fol, running_fol_by_order, running_fol_from_zero,
+                                         split_queues)
 
 SCHEMA = ("ccr_id long, ccr_code string, order_id string, item_id string, seq long, orderload_on_ccr double, "
           "cr_duedate date, plant_code string, residual_buffer double")
@@ -25,14 +26,22 @@ def made_up_rows(n, seed):
     return rows
 
 
-def brute_force(rows, fol_days):
+def last(*values):
+    """Sort key with nulls last."""
+    return tuple((v is None, 0 if v is None else v) for v in values)
+
+
+def supplied(r):
+    return last(r[4], r[2], r[3], r[5])
+
+
+def brute_force(rows, fol_days, order=supplied):
     queues = {}
     for r in rows:
         queues.setdefault(r[0], []).append(r)
-    key = lambda r: ((r[4] is None, r[4] or 0), r[2], r[3], (r[5] is None, r[5] or 0.0))
     out = []
     for ccr, q in queues.items():
-        q.sort(key=key)
+        q.sort(key=order)
         opening = fol_days.get(ccr)
         total, void = 0.0, opening is None
         for k, r in enumerate(q):
@@ -42,18 +51,37 @@ def brute_force(rows, fol_days):
                 else:
                     total += r[5]
             out.append((ccr, r[2], r[3], r[4], r[5], None if void else opening * 1440 + total))
-    return sorted(out, key=lambda x: tuple((v is None, str(v)) for v in x))
+    return in_order(out)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_queue_matches_brute_force(spark, seed):
-    rows = made_up_rows(400, seed)
+def in_order(rows):
+    # Rows tied on every ordering column may exchange values, so results are compared as multisets.
+    return sorted(map(tuple, rows), key=lambda x: last(*x))
+
+
+@pytest.mark.parametrize("range_rows", [None, 1, 20])
+def test_queue_matches_brute_force(spark, range_rows):
+    rows = made_up_rows(400, range_rows or 2)
     df = spark.createDataFrame(rows, SCHEMA)
     fol = spark.createDataFrame([(1, 2.0), (2, 0.5), (3, None), (4, 1.0)], "ccr_id long, fol_in_days double")
     expected = brute_force(rows, {1: 2.0, 2: 0.5, 4: 1.0})
-    got = running_fol(df, fol).select("ccr_id", "order_id", "item_id", "seq", "orderload_on_ccr", "fol_on_ccr").collect()
-    # Rows tied on every ordering column may exchange values; compare the multiset per key.
-    assert sorted(map(tuple, got), key=lambda x: tuple((v is None, str(v)) for v in x)) == expected
+    got = running_fol(df, fol, range_rows=range_rows)
+    assert in_order(got.select("ccr_id", "order_id", "item_id", "seq", "orderload_on_ccr", "fol_on_ccr").collect()) == expected
+
+
+def test_several_queue_orders_at_once(spark):
+    rows = made_up_rows(300, 5)
+    df = spark.createDataFrame(rows, SCHEMA)
+    fol = spark.createDataFrame([(c, 1.0) for c in range(1, 6)], "ccr_id long, fol_in_days double")
+    orders = {"supplied": ("seq",), "last_first": ("-seq",), "small_first": ("orderload_on_ccr", "seq")}
+    keys = {"supplied": supplied, "last_first": lambda r: last(None if r[4] is None else -r[4], r[2], r[3], r[5]),
+            "small_first": lambda r: last(r[5], r[4], r[2], r[3])}
+    got = running_fol_by_order(df, fol, orders).cache()
+    assert got.count() == 3 * len(rows)
+    for name, order_by in orders.items():
+        expected = brute_force(rows, dict.fromkeys(range(1, 6), 1.0), keys[name])
+        for found in (got.where(F.col("queue_order") == name), running_fol(df, fol, order_by=order_by)):
+            assert in_order(found.select("ccr_id", "order_id", "item_id", "seq", "orderload_on_ccr", "fol_on_ccr").collect()) == expected
 
 
 def test_from_zero_counts_the_work_ahead(spark):
@@ -84,13 +112,17 @@ def test_queue_never_falls_for_non_negative_loads(spark):
 def test_hot_queue_without_positions_is_split(spark):
     # Made-up rows of one resource, all without seq and with ids that start alike.
     rows = [(1, "C1", f"SO00000000{i:05d}", "FG1", None, 1.0, None, "P1", 0.5) for i in range(3000)]
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        df = _assign_buckets(spark.createDataFrame(rows, SCHEMA), "ccr_id", "orderload_on_ccr")
-        sizes = [r["count"] for r in df.groupBy("_bucket").count().collect()]
-        fol = spark.createDataFrame([(1, 0.0)], "ccr_id long, fol_in_days double")
-        got = running_fol(spark.createDataFrame(rows, SCHEMA), fol).orderBy("order_id").collect()
-    finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    assert len(sizes) > 3 and max(sizes) < 1500
+    df = spark.createDataFrame(rows, SCHEMA)
+    sizes = [r["count"] for r in split_queues(df, ["ccr_id"], queue_order(), 100).groupBy("_range").count().collect()]
+    assert len(sizes) > 15 and max(sizes) < 1000
+    fol = spark.createDataFrame([(1, 0.0)], "ccr_id long, fol_in_days double")
+    got = running_fol(df, fol, range_rows=100).orderBy("order_id").collect()
     assert [r.fol_on_ccr for r in got] == [float(i) for i in range(3000)]
+
+
+def test_load_rows_are_shuffled_once(spark):
+    fol = spark.createDataFrame([(1, 0.0)], "ccr_id long, fol_in_days double")
+    df = running_fol(spark.createDataFrame(made_up_rows(50, 6), SCHEMA), fol)
+    plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    # Only the load rows have a request date; totals and splits are shuffled without it.
+    assert sum("Exchange" in above and "cr_duedate" in below for above, below in zip(plan, plan[1:])) == 1

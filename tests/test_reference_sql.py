@@ -64,11 +64,14 @@ CASES = {
     "null_token_normalize": profiling.NULL_TOKEN_NORMALIZE_SQL,
     "clean_tables_report": profiling.CLEAN_TABLES_REPORT_SQL,
     "parse_day_first_dates": profiling.PARSE_DAY_FIRST_DATES_SQL,
+    "queue_order_comparison": reports.QUEUE_ORDER_COMPARISON_SQL,
+    "ccr_work_list": reports.CCR_WORK_LIST_SQL,
+    "due_date_change_log": dates.DUE_DATE_CHANGES_SQL,
 }
 
 # The table copy with nulls, repeated rows and repeated keys, for the queries
 # where those matter most.
-ODD_CASES = ("ccr_capacity_days", "line_slack_report", "due_dates_bom", "due_dates_direct", "due_dates_nulls_zero", "running_fol_from_zero",
+ODD_CASES = ("queue_order_comparison", "ccr_work_list", "due_date_change_log", "ccr_capacity_days", "line_slack_report", "due_dates_bom", "due_dates_direct", "due_dates_nulls_zero", "running_fol_from_zero",
              "ccr_queue_summary", "duplicate_key_report", "bom_levels", "bom_root_items", "undated_lines",
              "sequence_conflicts", "route_containment", "referential_integrity_report", "clean_tables_report")
 
