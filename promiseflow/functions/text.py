@@ -63,3 +63,8 @@ def standard_name(name: str) -> str:
     """
     out = name.strip(WHITESPACE).lower().replace(" ", "_").replace("-", "_")
     return out.replace("\r", "").replace("\n", "")
+
+
+def standard_name_of(header: Column) -> Column:
+    """``standard_name`` for headers in a column."""
+    return F.regexp_replace(F.translate(F.lower(trim_ws(header)), " -", "__"), "[\r\n]", "")

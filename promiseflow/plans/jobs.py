@@ -11,7 +11,9 @@ directory.
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +28,12 @@ from ..operators import quality as Q
 from ..operators import queue as QU
 from ..operators import reports as R
 from ..operators import routes as RT
-from ..operators.cleaning import clean_frame
+from ..operators.cleaning import clean_frame, clean_tables
 from ..operators.cleaning import clean_sequenced_orders as _clean_seq
 from ..schemas import DIRECT_TABLES, TABLES
-from ..session import configure, scratch_path
+from ..session import configure, list_entries, scratch_path
 from ..sources.tables import read_table, read_tables
+from ..sources.typed import load_typed
 from .due_dates import fol_rows, load_clean, promises, promises_by_order, write_table
 
 REPORT_SCHEMA = ("order_id string, item_id string, cr_duedate string, seq bigint, residual_buffer double, "
@@ -344,7 +347,6 @@ def undated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
-    from ..operators.cleaning import clean_tables
     t = clean_tables(read_tables(spark, folder, tuple(Q.DUPLICATE_KEYS)), parse_dates=False)
     return Q.duplicate_key_report(t)
 
@@ -421,18 +423,32 @@ def stage_audit_exports(spark: SparkSession, folder: str, as_of: dt.date | None
     return export_stages(spark, t, _out(spark, output, "stage_audit"), _today(as_of), bom)
 
 
+def load_typed_exports(spark: SparkSession, export_folder: str, table: str = "sequenced_orders", quarantine: str | None = None) -> DataFrame:
+    """A table's rows from its text and workbook exports, with real types.
+
+    Values that can't be read are written to the folder ``quarantine``, with file, column and original text.
+    """
+    configure(spark)
+    rows, unreadable = load_typed(spark, export_folder, table)
+    write_table(unreadable, _out(spark, quarantine, "unreadable-values"))
+    return rows
+
+
 def due_dates_from_exports(spark: SparkSession, export_folder: str, as_of: dt.date | None = None,
-                           bom: bool = True, output: str | None = None) -> DataFrame:
+                           bom: bool = True, output: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Promise dates straight from a folder of ``NAME.csv`` / ``NAME.xlsx`` exports.
 
-    The export folder is loaded by name (text preferred over workbooks), typed
-    by the declared schemas, cleaned and run through the same plan as the
-    Parquet tables; the table is written and read back in report order.
+    Text is preferred over workbooks. Values that can't be read as their declared type count as
+    missing; they are listed with table, file, column and original text in the folder ``quarantine``, and a
+    warning tells how many there are. The table is written and read back in report order.
     """
-    from ..operators.cleaning import clean_tables
-    from ..sources.exported import read_exported, typed_exports
     configure(spark)
-    names = TABLES if bom else DIRECT_TABLES
-    loaded, _ = read_exported(spark, export_folder, names)
-    t = clean_tables(typed_exports(loaded))
+    found = set(list_entries(spark, export_folder))
+    loaded = {name: load_typed(spark, export_folder, name, ("csv",) if f"{name}.csv" in found else ("xlsx",))
+              for name in (TABLES if bom else DIRECT_TABLES)}
+    unreadable = _written(spark, reduce(DataFrame.unionByName, [bad.withColumn("table", F.lit(name)) for name, (_, bad) in loaded.items()]),
+                          quarantine, "unreadable-values")
+    if number := unreadable.count():
+        warnings.warn(f"{number} values of {export_folder!r} can't be read and count as missing", stacklevel=2)
+    t = clean_tables({name: rows for name, (rows, _) in loaded.items()})
     return D.in_report_order(_written(spark, promises(t, _today(as_of), bom), output, "due_dates_from_exports"))

@@ -67,9 +67,9 @@ DIRECT_TABLES: tuple[str, ...] = (
 
 
 class MissingColumnError(ValueError):
-    """A table lacks a column the calculation needs."""
+    """A table, or one file of it, lacks a column the calculation needs."""
 
-    def __init__(self, table: str, column: str):
-        super().__init__(f"table {table!r} has no required column {column!r}")
+    def __init__(self, table: str, column: str, file: str | None = None):
+        super().__init__((f"file {file!r} of " if file else "") + f"table {table!r} has no required column {column!r}")
         self.table = table
         self.column = column

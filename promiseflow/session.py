@@ -137,6 +137,13 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile())
 
 
+def list_entries(spark: SparkSession, folder: str) -> list[str]:
+    """Names of all files and sub-folders directly inside a folder on the cluster file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
+
+
 def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     """Names of the sub-folders directly inside a folder on the cluster file system."""
     jvm = spark.sparkContext._jvm
@@ -153,4 +160,4 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 
 
 __all__ = ["PLAN_SETTINGS", "configure", "ship_package", "ship_code", "work_dir", "scratch_path", "materialize", "local_path",
-           "exists", "list_files", "list_dirs", "is_dir"]
+           "exists", "list_files", "list_entries", "list_dirs", "is_dir"]

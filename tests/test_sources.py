@@ -4,14 +4,10 @@ import tempfile
 
 import pytest
 
-from promiseflow.schemas import MissingColumnError, SCHEMAS
+from promiseflow.schemas import SCHEMAS, MissingColumnError
 from promiseflow.sources.csv import scan_csv, write_csv
-from promiseflow.sources.exported import typed_exports
-from promiseflow.sources.tables import read_table
-from promiseflow.schemas import REQUIRED_COLUMNS
-from promiseflow.sources.csv import scan_csv
-from promiseflow.sources.exported import typed_exports
-from promiseflow.sources.tables import DuplicateColumnError
+from promiseflow.sources.tables import DuplicateColumnError, read_table
+from promiseflow.sources.typed import load_typed
 
 
 def test_missing_required_column_names_table_and_column(spark, data_dir):
@@ -33,8 +29,9 @@ def test_headers_are_standardised_on_read(spark, data_dir):
 def test_text_exports_type_back_to_the_tables(spark, data_dir):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src = spark.read.parquet(f"{data_dir}/sf0.001/order_allocations.parquet")
-    text = scan_csv(spark, write_csv(src, f"file://{folder}/order_allocations.csv"))
-    typed = typed_exports({"order_allocations": text})["order_allocations"]
+    write_csv(src, f"file://{folder}/order_allocations.csv")
+    typed, unreadable = load_typed(spark, f"file://{folder}", "order_allocations")
+    assert unreadable.count() == 0
     assert typed.schema == SCHEMAS["order_allocations"]
     from promiseflow.operators.cleaning import clean_frame
     a = sorted(map(tuple, clean_frame(typed).collect()), key=str)
@@ -49,9 +46,8 @@ def test_headers_that_collide_stop_the_read(spark, tmp_path):
             scan_csv(spark, str(tmp_path / "plant_master.csv"))
 
 
-def test_whole_numbers_written_as_decimals_are_read(spark):
-    columns = {c: "x" for c in REQUIRED_COLUMNS.get("route_details", ())}
-    row = {**columns, "route_id": "1.0", "ccr_id": "7", "step_no": "2.5"}
-    table = spark.createDataFrame([tuple(row.values())], ", ".join(f"{c} string" for c in row))
-    out = typed_exports({"route_details": table})["route_details"].first()
-    assert (out.route_id, out.ccr_id, out.step_no) == (1, 7, None)
+def test_whole_numbers_written_as_decimals_are_read(spark, tmp_path):
+    (tmp_path / "route_details.csv").write_text("route_id,ccr_id,step_no\n1.0,7,2.5\n")
+    rows, unreadable = load_typed(spark, str(tmp_path), "route_details")
+    assert [tuple(r) for r in rows.collect()] == [(1, 7, None)]
+    assert [(r.column, r.value) for r in unreadable.collect()] == [("step_no", "2.5")]
