@@ -15,6 +15,8 @@ threshold; the item catalogue grows and is broadcast only while it is small.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,37 +76,44 @@ def route_expansion(order_data: DataFrame, route_details: DataFrame, ccr_master:
             .select(*ROUTE_COLUMNS))
 
 
-def sequenced_line_rows(t: dict[str, DataFrame]) -> DataFrame:
+Stage = Callable[[str, DataFrame], DataFrame]
+
+
+def as_is(name: str, df: DataFrame) -> DataFrame:
+    """What to do with a named intermediate table when nothing is kept of it."""
+    return df
+
+
+def sequenced_line_rows(t: dict[str, DataFrame], stage: Stage = as_is) -> DataFrame:
     """Sequenced lines joined to every route resource of their order, enriched.
 
     A line takes the route rows of every order_data line of its order (all
     lines of an order share all routes). Lines whose order has no known route
-    resource drop out here.
+    resource drop out here. Each enrichment passes through ``stage``, which may
+    write it and return the written table.
     """
     seq = t["sequenced_orders"].select("order_id", "item_id", "cr_duedate", "seq", "plant_id")
     items = t["item_master"].select("item_code", "item_type_id")
-    plants = t["plant_master"].select("plant_id", "plant_code")
-    lines = by_order(seq.join(items, seq["item_id"] == items["item_code"], "left")
-                     .join(plants, "plant_id", "left"))
-    routes = route_expansion(t["order_data"], t["route_details"], t["ccr_master"]).select(
+    lines = stage("line_item_types", seq.join(items, seq["item_id"] == items["item_code"], "left"))
+    lines = by_order(stage("line_plants", lines.join(t["plant_master"].select("plant_id", "plant_code"), "plant_id", "left")))
+    routes = stage("route_expansion", route_expansion(t["order_data"], t["route_details"], t["ccr_master"])).select(
         "order_id", "route_id", "ccr_id", "ccr_code")
-    return (lines.join(routes, "order_id")
-            .join(t["ccr_master"].select("ccr_id", "residual_buffer"), "ccr_id", "left")
-            .join(t["ccr_item_type_map"].select("item_type_id", "ccr_id", "touch_time_in_mins"),
-                  ["item_type_id", "ccr_id"], "left")
-            .select(*LINE_COLUMNS))
+    rows = stage("line_routes", lines.join(routes, "order_id"))
+    rows = stage("line_resources", rows.join(t["ccr_master"].select("ccr_id", "residual_buffer"), "ccr_id", "left"))
+    touch = t["ccr_item_type_map"].select("item_type_id", "ccr_id", "touch_time_in_mins")
+    return stage("line_touch_times", rows.join(touch, ["item_type_id", "ccr_id"], "left").select(*LINE_COLUMNS))
 
 
-def order_load_direct(t: dict[str, DataFrame]) -> DataFrame:
+def order_load_direct(t: dict[str, DataFrame], stage: Stage = as_is) -> DataFrame:
     """Load in minutes per sequenced line and route resource from pending quantity.
 
     ``orderload_on_ccr = pending_ccr_qty / touch_time_in_mins``, null when
     either is null or the touch time is 0.
     """
     qty = by_order(t["order_data"].select("order_id", "item_id", "pending_ccr_qty"))
-    return (sequenced_line_rows(t).join(qty, ["order_id", "item_id"], "left")
-            .withColumn("orderload_on_ccr", F.try_divide("pending_ccr_qty", "touch_time_in_mins"))
-            .select(*DIRECT_COLUMNS))
+    rows = stage("line_quantities", sequenced_line_rows(t, stage).join(qty, ["order_id", "item_id"], "left"))
+    return stage("order_load", rows.withColumn("orderload_on_ccr", F.try_divide("pending_ccr_qty", "touch_time_in_mins"))
+                 .select(*DIRECT_COLUMNS))
 
 
 def component_load_rows(t: dict[str, DataFrame]) -> DataFrame:
@@ -125,19 +134,19 @@ def component_load_rows(t: dict[str, DataFrame]) -> DataFrame:
             .select(*COMPONENT_ROW_COLUMNS))
 
 
-def component_load_by_ccr(t: dict[str, DataFrame]) -> DataFrame:
+def component_load_by_ccr(t: dict[str, DataFrame], stage: Stage = as_is) -> DataFrame:
     """Total component load per (order_id, ccr_code, plant_code); 0.0 when all null.
 
-    Partial aggregation runs before the shuffle, so a very common component
-    costs no more than its partial sums.
+    The component rows come partitioned by order, which spreads a very common
+    component over all tasks, and are summed up there without another shuffle.
     """
     keys = ["order_id", "ccr_code", "plant_code"]
-    return (component_load_rows(t).dropna(subset=keys)
-            .groupBy(*keys)
-            .agg(F.coalesce(F.sum("orderload_sfg"), F.lit(0.0)).alias("orderload_on_ccr_due_to_sfg")))
+    return stage("component_load_by_ccr", stage("component_load_rows", component_load_rows(t)).dropna(subset=keys)
+                 .groupBy(*keys)
+                 .agg(F.coalesce(F.sum("orderload_sfg"), F.lit(0.0)).alias("orderload_on_ccr_due_to_sfg")))
 
 
-def order_load_bom(t: dict[str, DataFrame]) -> DataFrame:
+def order_load_bom(t: dict[str, DataFrame], stage: Stage = as_is) -> DataFrame:
     """Finished-good load from allocated batches plus the order's component load.
 
     Each matching batch gives its own row. The finished-good part is 0.0 when
@@ -145,24 +154,23 @@ def order_load_bom(t: dict[str, DataFrame]) -> DataFrame:
     none on that resource, so component load off the route is lost.
     """
     alloc = by_order(t["order_allocations"].select("order_id", "item_code", "plant_code", "order_remaining"))
-    sfg = component_load_by_ccr(t)
+    sfg = component_load_by_ccr(t, stage)
     touch = F.col("touch_time_in_mins")
     fg = F.when(touch.isNotNull() & (touch != 0.0),
                 F.try_divide(F.col("order_remaining"), touch)).otherwise(F.lit(0.0))
-    return (sequenced_line_rows(t)
-            .join(alloc, ["order_id", "item_code", "plant_code"], "left")
-            .withColumn("orderload_on_ccr_due_to_fg", fg)
-            .join(sfg, ["order_id", "ccr_code", "plant_code"], "left")
-            .withColumn("orderload_on_ccr_due_to_sfg",
-                        F.coalesce(F.col("orderload_on_ccr_due_to_sfg"), F.lit(0.0)))
-            .withColumn("orderload_on_ccr",
-                        F.col("orderload_on_ccr_due_to_fg") + F.col("orderload_on_ccr_due_to_sfg"))
-            .select(*BOM_COLUMNS))
-
-
-def order_load(t: dict[str, DataFrame], bom: bool = True) -> DataFrame:
+    rows = stage("line_allocations", sequenced_line_rows(t, stage).join(alloc, ["order_id", "item_code", "plant_code"], "left")
+                 .withColumn("orderload_on_ccr_due_to_fg", fg))
+    return stage("order_load", rows.join(sfg, ["order_id", "ccr_code", "plant_code"], "left")
+                 .withColumn("orderload_on_ccr_due_to_sfg",
+                             F.coalesce(F.col("orderload_on_ccr_due_to_sfg"), F.lit(0.0)))
+                 .withColumn("orderload_on_ccr",
+                             F.col("orderload_on_ccr_due_to_fg") + F.col("orderload_on_ccr_due_to_sfg"))
+                 .select(*BOM_COLUMNS))
+
+
+def order_load(t: dict[str, DataFrame], bom: bool = True, stage: Stage = as_is) -> DataFrame:
     """Load rows of either mode."""
-    return order_load_bom(t) if bom else order_load_direct(t)
+    return order_load_bom(t, stage) if bom else order_load_direct(t, stage)
 
 
 # Reference statements in DuckDB SQL over the raw tables, registered as views
