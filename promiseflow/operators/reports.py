@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .dates import date_ctes, one_per_line
+from .dates import buffer_due_date, date_ctes, final_due_date, fol_due_date, one_per_line
 from .queue import place, queue_order
 
 LATE_COLUMNS = ("order_id", "item_id", "seq", "cr_duedate", "due_date", "slip_days")
@@ -97,6 +97,50 @@ def ccr_work_list(fol_rows: DataFrame, ccr_master: DataFrame, as_of: dt.date) ->
             .withColumn("work_date", F.date_add(F.lit(as_of), days.cast("int"))).drop("schedule_horizon"))
 
 
+def ccr_speedup_gain(fol_rows: DataFrame, top_lines: DataFrame, item_plant_buffers: DataFrame, ccr_master: DataFrame,
+                     as_of: dt.date, speedup: float = 2.0) -> DataFrame:
+    """Late lines and late days that would go if one resource alone worked ``speedup`` times as fast.
+
+    A faster resource divides its own loads and queue depths and leaves all others as they are. So a
+    line's dates follow from its largest values on the other resources, and no queue is run again.
+    Expects queues in which nulls count as zero.
+    """
+    line, run = ["order_id", "item_id"], ("faster",)
+    own = fol_rows.dropna(subset=line).groupBy(*line, "ccr_id").agg(F.max("orderload_on_ccr").alias("load"), F.max("fol_on_ccr").alias("fol"))
+    others = Window.partitionBy(*line).orderBy("ccr_id")
+    before, after = others.rowsBetween(Window.unboundedPreceding, -1), others.rowsBetween(1, Window.unboundedFollowing)
+
+    def largest(c: str) -> Column:
+        return F.greatest(F.max(c).over(before), F.max(c).over(after), F.col(c) / speedup)
+
+    runs = own.select(*line, F.col("ccr_id").alias("faster"), largest("load").alias("max_orderload_on_ccr"), largest("fol").alias("max_fol_on_ccr"))
+    faster = top_lines.drop("max_orderload_on_ccr", "max_fol_on_ccr").join(runs, line)
+    both = top_lines.withColumn("faster", F.lit(None).cast("bigint")).unionByName(faster)
+    due = final_due_date(buffer_due_date(fol_due_date(both, item_plant_buffers, as_of, run), as_of, run), run)
+    late = (due.groupBy(*run, *line).agg(F.max("cr_duedate").alias("asked"), F.max("due_date").alias("due"), F.max("fol_duedate").alias("queued"))
+            .where("asked is not null").withColumn("days", F.greatest(F.date_diff("due", "asked"), F.lit(0))))
+    base = late.where("faster is null and queued is not null").select(*line, F.col("days").alias("base_days"))
+    gain = late.where("faster is not null").join(base, line).groupBy("faster").agg(
+        F.count_if((F.col("base_days") > 0) & (F.col("days") == 0)).alias("late_lines_saved"), F.sum(F.col("base_days") - F.col("days")).alias("late_days_saved"))
+    return ccr_master.join(gain, F.col("ccr_id") == F.col("faster"), "left").select(
+        "ccr_id", "ccr_code", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("late_lines_saved", "late_days_saved")))
+
+
+def component_shortage_impact(component_allocations: DataFrame, roots: DataFrame, due: DataFrame) -> DataFrame:
+    """Promised lines that each component feeds, with what is still to make of it and the line's date.
+
+    ``roots`` has the top-level items of each component. A component none of whose roots is a promised
+    line of its order feeds all lines of the order.
+    """
+    lines = one_per_line(due).select("order_id", "item_id", "due_date")
+    components = (component_allocations.dropna(subset=["order_id", "item_code"]).dropDuplicates(["order_id", "item_code", "batch_id"])
+                  .groupBy("order_id", "item_code").agg(F.sum("order_remaining").alias("order_remaining")))
+    fed = roots.select("order_id", "item_code", F.explode("roots").alias("item_id")).join(lines, ["order_id", "item_id"])
+    rest = components.select("order_id", "item_code").join(fed, ["order_id", "item_code"], "left_anti").join(lines, "order_id")
+    return fed.unionByName(rest).join(components, ["order_id", "item_code"]).select(
+        F.col("item_code").alias("component_code"), "order_id", "item_id", "order_remaining", "due_date")
+
+
 def bottleneck_counts(due: DataFrame) -> DataFrame:
     """Lines each resource bottlenecks, and how many of those its queue date sets."""
     line = F.struct("order_id", "item_id")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import day_first_text, iso_text
 from ..operators import bom as B
 from ..operators import dates as D
+from ..operators import history as H
 from ..operators import lines as LN
 from ..operators import load as LD
 from ..operators import profiling as PR
@@ -31,7 +32,7 @@ from ..operators import routes as RT
 from ..operators.cleaning import clean_frame, clean_tables
 from ..operators.cleaning import clean_sequenced_orders as _clean_seq
 from ..schemas import DIRECT_TABLES, TABLES
-from ..session import configure, list_entries, scratch_path
+from ..session import configure, is_dir, list_dirs, list_entries, materialize, scratch_path
 from ..sources.tables import read_table, read_tables
 from ..sources.typed import load_typed
 from .due_dates import fol_rows, load_clean, promises, promises_by_order, write_table
@@ -253,6 +254,56 @@ def log_changes(changes: DataFrame, log: str, prior_as_of: dt.date, as_of: dt.da
     return changes.sparkSession.read.schema(changes.schema).parquet(path)
 
 
+def ccr_speedup_gain(spark: SparkSession, folder: str, as_of: dt.date | None = None, speedup: float = 2.0) -> DataFrame:
+    """Where extra capacity pays: lateness that goes if one resource alone worked faster."""
+    t = load_clean(spark, folder)
+    fol = materialize(fol_rows(t, True, "zero"), "queue")
+    return R.ccr_speedup_gain(fol, LN.top_residual_buffer(fol), t["item_plant_buffers"], t["ccr_master"], _today(as_of), speedup)
+
+
+def component_shortage_impact(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    """Promises at risk if a component runs short."""
+    t = load_clean(spark, folder)
+    components = t["component_allocations"]
+    return R.component_shortage_impact(components, B.bom_root_items(components), promises(t, _today(as_of), True, "zero"))
+
+
+def add_export(spark: SparkSession, history: str, sequenced_orders: DataFrame, day: dt.date) -> None:
+    """Add one cleaned sequencer export to the request history in the folder ``history``.
+
+    ``open/day=D`` has the open runs after the export of that day, ``ended/day=D`` those it ended. An export
+    that the history has already changes nothing; exports come in order of their days.
+    """
+    days = sorted(n.removeprefix("day=") for n in list_dirs(spark, f"{history}/open")) if is_dir(spark, f"{history}/open") else []
+    if f"{day}" in days:
+        return
+    if days and days[-1] > f"{day}":
+        raise ValueError(f"the history has an export of {days[-1]}, later than {day}")
+    stated = H.stated_requests(sequenced_orders)
+    before = (spark.read.parquet(f"{history}/open/day={days[-1]}") if days
+              else stated.withColumn("valid_from", F.lit(day)).where("false"))
+    now, ended = H.extend_history(before, stated, day)
+    write_table(ended, f"{history}/ended/day={day}")
+    write_table(now, f"{history}/open/day={day}")  # last: only now does the export count as added
+
+
+def read_history(spark: SparkSession, history: str) -> DataFrame:
+    """All runs of the request history; those of the newest export have no ``valid_to``."""
+    newest = max(list_dirs(spark, f"{history}/open"))
+    now = spark.read.parquet(f"{history}/open/{newest}").withColumn("valid_to", F.lit(None).cast("date"))
+    return now.unionByName(spark.read.parquet(f"{history}/ended").drop("day"))
+
+
+def request_date_history(spark: SparkSession, folder: str, as_of: dt.date | None = None, prior_as_of: dt.date | None = None,
+                         history: str | None = None) -> DataFrame:
+    """Requested date and plant of each line over the two exports, a week apart by default; kept in ``history``."""
+    configure(spark)
+    as_of, history = _today(as_of), _out(spark, history, "request_date_history")
+    for table, day in (("prior_sequenced_orders", prior_as_of or as_of - dt.timedelta(days=7)), ("sequenced_orders", as_of)):
+        add_export(spark, history, _clean_seq(read_table(spark, folder, table, like="sequenced_orders")), day)
+    return read_history(spark, history)
+
+
 def late_against_request(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
     return R.late_against_request(_due(spark, folder, as_of=as_of))
 
