@@ -116,19 +116,27 @@ def running_fol(load_rows: DataFrame, fol_data: DataFrame, *, nulls: str = "prop
 
 
 def running_fol_by_order(load_rows: DataFrame, fol_data: DataFrame, orders: Mapping[str, Sequence[str]], *,
-                         nulls: str = "propagate") -> DataFrame:
+                         nulls: str = "propagate", also: Sequence[str] = ()) -> DataFrame:
     """``running_fol`` under several named queue orders at once, told apart by the column ``queue_order``.
 
-    Each load row stands once in every order's queue; one prefix sum serves them all.
+    Each load row stands once in every order's queue; one prefix sum serves them all. ``also`` names
+    further columns of the load rows that the orders use.
     """
     depth = _depth(nulls)
-    rows = (load_rows.join(fol_data.select("ccr_id", "fol_in_days"), "ccr_id", "left").select(*FOL_COLUMNS[:-1])
+    rows = (load_rows.join(fol_data.select("ccr_id", "fol_in_days"), "ccr_id", "left").select(*FOL_COLUMNS[:-1], *also)
             .withColumn("queue_order", F.explode(F.array(*map(F.lit, orders)))))
     own = [F.when(F.col("queue_order") == name, F.expr(e)) for name, order_by in orders.items() for e in order_by]
     df = queue_sums(rows, ["queue_order", "ccr_id"], own + queue_order(()), exclude_first=True, inclusive=True)
     return df.withColumn("fol_on_ccr", depth).select("queue_order", *FOL_COLUMNS)
 
 
+def positions(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
+    """Number rows from 1 in the given order, then by order and item, without sorting them in one task."""
+    rows = rows.withColumns({"_all": F.lit(0), LOAD: F.lit(1.0)})
+    df = queue_sums(rows, ["_all"], queue_order(order_by), exclude_first=False, inclusive=True)
+    return df.withColumn(name, F.col("_qsum").cast("long")).select(*(c for c in rows.columns if c not in ("_all", LOAD, name)), name)
+
+
 def running_fol_from_zero(load_rows: DataFrame) -> DataFrame:
     """Work ahead of each row on its resource code, without an opening backlog.
 

@@ -56,12 +56,17 @@ def due_dates(t: dict[str, DataFrame], as_of: dt.date, bom: bool = True, nulls:
     return in_report_order(promises(t, as_of, bom, nulls))
 
 
+def promises_from(fol: DataFrame, item_plant_buffers: DataFrame, as_of: dt.date, by: tuple[str, ...] = ()) -> DataFrame:
+    """Promise dates from queue rows; columns in ``by`` tell apart runs computed together."""
+    dated = buffer_due_date(fol_due_date(top_residual_buffer(fol, by), item_plant_buffers, as_of, by), as_of, by)
+    return final_due_date(dated, by)
+
+
 def promises_by_order(t: dict[str, DataFrame], as_of: dt.date, orders: Mapping[str, Sequence[str]], bom: bool = True,
-                       nulls: str = "zero") -> DataFrame:
+                      nulls: str = "zero") -> DataFrame:
     """Promise dates under several named queue orders, computed in one pass; ``queue_order`` tells them apart."""
-    by = ("queue_order",)
-    top = top_residual_buffer(running_fol_by_order(order_load(t, bom), t["fol_data"], orders, nulls=nulls), by)
-    return final_due_date(buffer_due_date(fol_due_date(top, t["item_plant_buffers"], as_of, by), as_of, by), by)
+    fol = running_fol_by_order(order_load(t, bom), t["fol_data"], orders, nulls=nulls)
+    return promises_from(fol, t["item_plant_buffers"], as_of, ("queue_order",))
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:

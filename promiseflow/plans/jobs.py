@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import day_first_text, iso_text
+from ..functions.text import clean_text
 from ..operators import bom as B
 from ..operators import dates as D
 from ..operators import history as H
@@ -36,6 +37,7 @@ from ..session import configure, is_dir, list_dirs, list_entries, materialize, s
 from ..sources.tables import read_table, read_tables
 from ..sources.typed import load_typed
 from .due_dates import fol_rows, load_clean, promises, promises_by_order, write_table
+from .sequencing import sequence_lines
 
 REPORT_SCHEMA = ("order_id string, item_id string, cr_duedate string, seq bigint, residual_buffer double, "
                  "procurement_buffer double, production_buffer double, ccr_code_with_max_fol string, "
@@ -304,6 +306,20 @@ def request_date_history(spark: SparkSession, folder: str, as_of: dt.date | None
     return read_history(spark, history)
 
 
+def sequence_order_book(spark: SparkSession, folder: str, as_of: dt.date | None = None, output: str | None = None) -> DataFrame:
+    """New queue positions that bring total lateness down.
+
+    ``output`` gets ``sequenced_orders.parquet``, the exported lines with their new positions, for the next run.
+    """
+    t = load_clean(spark, folder)
+    lines = _written(spark, sequence_lines(t, _today(as_of))[0], None, "positions")
+    exported = read_table(spark, folder, "sequenced_orders")
+    keys = lines.select(F.col("order_id").alias("_order"), F.col("item_id").alias("_item"), F.col("seq").alias("_seq"))
+    placed = exported.join(keys, (clean_text("order_id") == F.col("_order")) & (clean_text("item_id") == F.col("_item")), "left")
+    write_table(placed.withColumn("seq", F.col("_seq")).select(*exported.columns), f"{_out(spark, output, 'sequenced')}/sequenced_orders.parquet")
+    return lines
+
+
 def late_against_request(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
     return R.late_against_request(_due(spark, folder, as_of=as_of))
 
