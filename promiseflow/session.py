@@ -79,8 +79,8 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Uses the cluster's ``spark.checkpoint.dir`` (or the directory already set
-    on the context). Only when neither is set, as in a local test session, a
-    fresh folder is made and registered as the checkpoint directory.
+    on the context). When neither is set, a session on one machine gets a fresh
+    folder; on a cluster that is an error, as executors couldn't see it.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -89,6 +89,8 @@ def work_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="promiseflow-")
     spark.sparkContext.setCheckpointDir(local)
     return local

@@ -92,8 +92,15 @@ def read_upserts(spark: SparkSession, sink: str, keys: tuple[str, ...]) -> DataF
     return log.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1).drop("_rn", "epoch")
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Hold the state of new streams in RocksDB, so it may outgrow memory; a stream started before keeps its own store."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def run_upserts(stream: DataFrame, sink: str, checkpoint: str) -> None:
     """Run an update-mode aggregate over all available input into an upsert log."""
+    keep_state_on_disk(stream.sparkSession)
     query = (stream.writeStream.outputMode("update").foreachBatch(_epoch_writer(sink))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
@@ -101,6 +108,7 @@ def run_upserts(stream: DataFrame, sink: str, checkpoint: str) -> None:
 
 def run_append(stream: DataFrame, sink: str, checkpoint: str) -> None:
     """Run an append stream over all available input into a Parquet table."""
+    keep_state_on_disk(stream.sparkSession)
     query = (stream.writeStream.outputMode("append").format("parquet").option("path", sink)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
