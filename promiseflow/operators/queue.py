@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from .. import session
@@ -71,8 +71,9 @@ def queue_sums(rows: DataFrame, queue: list[str], order: list[Column], *, exclud
     ``inclusive`` counts rows up to and including the current one, otherwise
     only earlier rows. ``exclude_first`` leaves out the queue's first row.
     """
-    rows = session.materialize(rows, "load-rows")
-    ranged = split_queues(rows, queue, order, range_rows or max(RANGE_ROWS, rows.count() // MOST_RANGES))
+    written = Observation()
+    rows = session.materialize(rows.observe(written, F.count(F.lit(1)).alias("rows")), "load-rows")
+    ranged = split_queues(rows, queue, order, range_rows or max(RANGE_ROWS, written.get["rows"] // MOST_RANGES))
     load, missing = F.col(LOAD), F.col(LOAD).isNull().cast("long")
     totals = ranged.groupBy(*queue, "_range").agg(
         F.sum(load).alias("_sum"), F.sum(missing).alias("_nulls"), F.min(F.struct("_key", LOAD)).alias("_first"))
