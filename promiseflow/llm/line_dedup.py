@@ -22,8 +22,6 @@ from promiseflow.session import materialize, ship_package
 SIMILARITY = 0.8
 #: Cells that count words by hash, in this many chunks: 16 MB at any corpus size.
 CELLS, CHUNKS = 1 << 24, 64
-#: Lists of lines up to so many numbers (16 MB) are broadcast; longer ones are joined by a shuffle.
-SMALL = 2_000_000
 #: What a set leaves under each word of its prefix: its code and size, the word's place in it, and a sketch of it.
 MEMBER = np.dtype([("code", "<i8"), ("sketch", "<u8", 2), ("place", "<u4"), ("size", "<u4")])
 #: Sets are dealt in groups of about so many prefix words, so that each word is sent once a group.
@@ -90,12 +88,12 @@ def word_ranks(docs: DataFrame) -> np.ndarray:
     return ranks
 
 
-def _sketches(row: np.ndarray, short: np.ndarray, rows: int) -> np.ndarray:
+def _sketches(row: np.ndarray, code: np.ndarray, rows: int) -> np.ndarray:
     """128 bits per row, each set if an odd number of the row's words fall into its group.
 
     Two sets differ in at least as many words as their sketches in bits.
     """
-    odd = np.bincount(row * 128 + (short & 127), minlength=rows * 128).astype(np.uint8) & 1
+    odd = np.bincount(row * 128 + (code & np.uint64(127)).view(np.int64), minlength=rows * 128).astype(np.uint8) & 1
     return np.packbits(odd.reshape(-1, 128), axis=1)
 
 
@@ -127,11 +125,11 @@ def _prefix_size(size: np.ndarray, similarity: float) -> np.ndarray:
 
 
 def line_sets(docs: DataFrame, ranks: np.ndarray, similarity: float = SIMILARITY) -> DataFrame:
-    """One row per line with words: doc_id, line, code of its word set, and its prefix.
+    """One row per line with words: doc_id, line, code and size of its word set, and its prefix.
 
-    ``words`` holds the set in codes of three bytes, rarest word first; ``prefix``
-    the last words of its prefix, those that occur more than once in the corpus,
-    in codes of four bytes. Both are empty for a set that the same task has met before.
+    ``prefix`` holds the last words of the set's prefix, those that occur more than
+    once in the corpus, in codes of four bytes, and ``sketch`` stands for the whole
+    set. Both are empty for a set that the same task has met before.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
@@ -159,16 +157,34 @@ def line_sets(docs: DataFrame, ranks: np.ndarray, similarity: float = SIMILARITY
             place = np.arange(len(line)) - start[own]
             prefix = (place < _prefix_size(size, similarity)[own]) & (rank > 1) & fresh[own]
             dealt = np.bincount(own[prefix], minlength=len(start))
-            short = (code & np.uint64(0xFFFFFF)).astype("<u4")
-            sets = short.view(np.uint8).reshape(-1, 4)[dealt[own] > 0, :3]
+            sketch = _sketches(own, code, len(start))[dealt > 0]
             keys = (code[prefix] >> np.uint64(32)).astype("<u4").view(np.uint8)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row[start])), pa.array(line[start] - first[row[start]], pa.int64()),
-                 pa.array(whole), _binary(sets, np.where(dealt, 3 * size, 0)), _binary(keys, 4 * dealt)],
-                ["doc_id", "line", "code", "words", "prefix"])
+                 pa.array(whole), pa.array(size, pa.int64()), _binary(sketch, np.where(dealt, 16, 0)), _binary(keys, 4 * dealt)],
+                ["doc_id", "line", "code", "size", "sketch", "prefix"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        found, f"doc_id {dict(docs.dtypes)['doc_id']}, line bigint, code bigint, words binary, prefix binary")
+        found, f"doc_id {dict(docs.dtypes)['doc_id']}, line bigint, code bigint, size bigint, sketch binary, prefix binary")
+
+
+def _line_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The word sets of chosen lines of each text, in full codes."""
+    for batch in W.pieces(batches, "text"):
+        chosen = []
+        for text, numbers in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            lines = text.split("\n") if text else []
+            chosen += [lines[i] for i in numbers if i < len(lines)]
+        words, line, _ = _lines(pa.array(chosen, pa.string()))
+        order = np.lexsort((words.code, line))
+        line, code = line[order], words.code[order]
+        new = np.append(True, (line[1:] != line[:-1]) | (code[1:] != code[:-1]))[:len(line)]
+        line, code = line[new], code[new]
+        start = np.flatnonzero(np.diff(line, prepend=-1))
+        if len(start):
+            size = np.diff(np.append(start, len(line)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.add.reduceat(W.mix(code), start).view(np.int64)), _binary(code.view(np.uint8), 8 * size)],
+                                             ["code", "words"])
 
 
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -199,7 +215,7 @@ def _dealt(similarity: float):
         held, words = [], 0
         for batch in batches:
             held.append(batch)
-            words += batch.column(2).nbytes // 4
+            words += batch.column("prefix").nbytes // 4
             if words >= GROUP:
                 yield grouped(pa.Table.from_batches(held))
                 held, words = [], 0
@@ -207,14 +223,14 @@ def _dealt(similarity: float):
             yield grouped(pa.Table.from_batches(held))
 
     def grouped(sets: pa.Table) -> pa.RecordBatch:
-        short, size = _short_words(sets["words"])
+        size = sets["size"].to_numpy()
         data, count = _bytes(sets["prefix"])
         key, count = data.view("<u4"), count // 4
         own = np.repeat(np.arange(len(size)), count)
         members = np.empty(len(own), MEMBER)
         members["code"], members["size"] = sets["code"].to_numpy()[own], size[own]
         members["place"] = np.arange(len(own)) + (_prefix_size(size, similarity) - np.cumsum(count))[own]
-        members["sketch"] = _sketches(np.repeat(np.arange(len(size)), size), short, len(size)).view("<u8")[own]
+        members["sketch"] = _bytes(sets["sketch"])[0].view("<u8").reshape(-1, 2)[own]
         order = np.argsort(key, kind="stable")
         key = key[order].astype(np.int64)
         new = np.flatnonzero(np.diff(key, prepend=-1))
@@ -224,12 +240,6 @@ def _dealt(similarity: float):
     return dealt
 
 
-def _short_words(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all words of a column of sets, and the size of each set."""
-    data, size = _bytes(column)
-    return data.reshape(-1, 3) @ np.array([1, 1 << 8, 1 << 16]), size // 3
-
-
 class _Rows:
     """Sets of whole buckets, by row number."""
 
@@ -244,9 +254,12 @@ class _Rows:
         return np.ceil(self.similarity / (1 + self.similarity) * (self.size[a] + self.size[b]) - 1e-9)
 
     def may_match(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether lengths, positions of the shared word and sketches leave room for a match."""
+        """Whether lengths, positions of the shared word and sketches leave room for a match.
+
+        The word counts as the first that the two share: a match comes up under that one in any case.
+        """
         size, place, need = self.size, self.place, self.need(a, b)
-        most = np.minimum(size[a] - place[a], size[b] - place[b]) + np.minimum(place[a], place[b])
+        most = np.minimum(size[a] - place[a], size[b] - place[b])
         out = (most >= need) & (np.minimum(size[a], size[b]) >= self.similarity * np.maximum(size[a], size[b]) - 1e-9)
         some = np.flatnonzero(out)
         a, b = a[some], b[some]
@@ -254,6 +267,35 @@ class _Rows:
         out[some] = apart <= size[a] + size[b] - 2 * need[some]
         return out
 
+    def find(self, keep: np.ndarray, larger: bool) -> None:
+        """Mark rows that may match another one of their bucket; rows are in order of bucket, size and place.
+
+        Rows not yet marked look among the rows before them or, with ``larger``, among
+        the marked rows after them. For each size of partner only the places that
+        leave room for a match are tried, and these rows stand together.
+        """
+        size, place, bits = self.size, self.place, int(self.size.max()).bit_length()
+        packed = (self.bucket << bits | size) << bits | place
+        left, step = np.flatnonzero(~keep), 0
+        while len(left):
+            other = size[left] + step if larger else size[left] - step
+            fits = np.minimum(size[left], other) >= self.similarity * np.maximum(size[left], other) - 1e-9
+            left, other = left[fits], other[fits]
+            need = np.ceil(self.similarity / (1 + self.similarity) * (size[left] + other) - 1e-9).astype(np.int64)
+            some = np.flatnonzero(need <= np.minimum(size[left] - place[left], other))
+            row, least = left[some], (self.bucket[left[some]] << bits | other[some]) << bits
+            at, stop = np.searchsorted(packed, least), np.searchsorted(packed, least + (other - need)[some], "right")
+            if not step:
+                at, stop = (np.maximum(at, row + 1), stop) if larger else (at, np.minimum(stop, row))
+            while len(go := np.flatnonzero(~keep[row] & (at < stop))):
+                row, at, stop = row[go], at[go], stop[go]
+                tried = np.flatnonzero(keep[at]) if larger else slice(None)
+                a, b = at[tried], row[tried]
+                near = self.may_match(a, b)
+                keep[a[near]] = keep[b[near]] = True
+                at = at + 1
+            left, step = left[~keep[left]], step + 1
+
 
 def _promising(similarity: float):
     """Sets of each bucket that may match another one of it; rows come sorted by key."""
@@ -272,27 +314,21 @@ def _promising(similarity: float):
     def within(key: np.ndarray, members: np.ndarray) -> Iterator[pa.RecordBatch]:
         if not len(key):
             return
-        order = np.lexsort((members["code"], members["size"], key))
+        order = np.lexsort((members["code"], members["place"], members["size"], key))
         key, members = key[order], members[order]
-        new = np.append(True, (key[1:] != key[:-1]) | (members["code"][1:] != members["code"][:-1]))
+        other = (key[1:] != key[:-1])
+        new = np.append(True, other | (members["code"][1:] != members["code"][:-1]))
         key, members = key[new], members[new]
-        size, at = members["size"].astype(np.int64), np.arange(len(key))
-        rows = _Rows(key, members["place"].astype(np.int64), size, np.ascontiguousarray(members["sketch"]), similarity)
-        # A bucket is in order of size, so the sets of a fitting size surround each row.
-        ordered = rows.bucket << 32 | size
-        before = at - np.searchsorted(ordered, rows.bucket << 32 | np.ceil(similarity * size - 1e-9).astype(np.int64))
-        after = np.searchsorted(ordered, rows.bucket << 32 | np.floor(size / similarity + 1e-9).astype(np.int64), "right") - 1 - at
+        alone = np.append(True, key[1:] != key[:-1]) & np.append(key[1:] != key[:-1], True)
+        key, members = key[~alone], members[~alone]
+        if not len(key):
+            return
+        size, place = members["size"].astype(np.int64), members["place"].astype(np.int64)
+        rows = _Rows(key, place, size, np.ascontiguousarray(members["sketch"]), similarity)
         keep = np.zeros(len(key), bool)
-        step, left = 1, at
-        # Rows still without a partner meet the rows so many places before and after them.
-        while len(left := left[~keep[left] & (np.maximum(before[left], after[left]) >= step)]):
-            down, up = left[before[left] >= step], left[after[left] >= step]
-            up = up[keep[up + step]]
-            a, b = np.concatenate([down - step, up]), np.concatenate([down, up + step])
-            near = rows.may_match(a, b)
-            keep[a[near]] = keep[b[near]] = True
-            step += 1
-        yield pa.RecordBatch.from_arrays([pa.array(key[keep]), pa.array(members["code"][keep]), pa.array(rows.place[keep])], ["key", "code", "place"])
+        rows.find(keep, larger=False)
+        rows.find(keep, larger=True)
+        yield pa.RecordBatch.from_arrays([pa.array(key[keep]), pa.array(members["code"][keep]), pa.array(place[keep])], ["key", "code", "place"])
 
     return promising
 
@@ -301,11 +337,13 @@ def _matched(similarity: float):
     """Sets of each bucket that match an earlier one of it; buckets come in corpus order."""
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _buckets(batches):
-            short, size = _short_words(table["words"])
+            data, size = _bytes(table["words"])
+            code, size = data.view("<u8"), size // 8
             own = np.repeat(np.arange(len(size)), size)
             start = np.cumsum(size) - size
-            every = np.sort(own << 24 | short)
-            rows = _Rows(table["key"].to_numpy(), table["place"].to_numpy(), size, _sketches(own, short, len(size)).view(np.uint64), similarity)
+            number = np.unique(code, return_inverse=True)[1]  # one for each different word
+            every = np.sort(own << 32 | number)
+            rows = _Rows(table["key"].to_numpy(), table["place"].to_numpy(), size, _sketches(own, code, len(size)).view(np.uint64), similarity)
             gone = np.zeros(len(table), bool)
             step, left = 1, np.flatnonzero(rows.before)
             # Rows still without a match meet the row so many places before them.
@@ -314,8 +352,8 @@ def _matched(similarity: float):
                 for b in np.array_split(near, len(near) // 20_000 + 1) if len(near) else ():
                     n = size[b]
                     pair = np.repeat(np.arange(len(b)), n)
-                    word = short[np.arange(len(pair)) + (start[b] - np.cumsum(n) + n)[pair]]
-                    sought = (b - step)[pair] << 24 | word
+                    word = number[np.arange(len(pair)) + (start[b] - np.cumsum(n) + n)[pair]]
+                    sought = (b - step)[pair] << 32 | word
                     same = every[np.minimum(np.searchsorted(every, sought), len(every) - 1)] == sought
                     gone[b] = np.bincount(pair, same, len(b)) >= rows.need(b - step, b)
                 step += 1
@@ -325,25 +363,23 @@ def _matched(similarity: float):
     return matched
 
 
-def _small(table: DataFrame, numbers: int) -> DataFrame:
-    """Mark a table to be sent whole to the other side of a join if it is small enough."""
-    return F.broadcast(table) if numbers <= SMALL else table
-
-
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """doc_id and line (from 0) of every line that an earlier one matches; order is by doc_id, then line."""
     ship_package(docs.sparkSession)
     lines = materialize(line_sets(docs, word_ranks(docs), similarity), "line-sets")
     own = F.struct("doc_id", "line")
-    # Several tasks may have written the words of a set; one of these lines stands for it.
-    first = lines.groupBy("code").agg(F.min(own).alias("first"), F.min(F.when(F.expr("words <> x''"), own)).alias("holder"), F.count("*").alias("n"))
+    # Several tasks may have dealt a set; one of these lines stands for it.
+    first = lines.groupBy("code").agg(F.min(own).alias("first"), F.min(F.when(F.expr("prefix <> x''"), own)).alias("holder"), F.count("*").alias("n"))
     equal = lines.select("doc_id", "line", "code").join(first.where("n > 1"), "code").where("struct(doc_id, line) > first").select("doc_id", "line")
-    dealt = lines.where("words <> x''").select("code", "words", "prefix").mapInArrow(_dealt(similarity), "key bigint, members binary")
+    dealt = lines.where("prefix <> x''").select("code", "size", "sketch", "prefix").mapInArrow(_dealt(similarity), "key bigint, members binary")
     some = dealt.repartition("key").sortWithinPartitions("key").mapInArrow(_promising(similarity), "key bigint, code bigint, place bigint")
     some = materialize(some.join(first.drop("n"), "code"), "promising-lines")
-    # Only these rows are dealt again with their whole sets.
-    near = (_small(some, some.count()).join(lines.where("words <> x''").select("code", "words", own.alias("own")), "code").where("own <=> holder")
-            .select("key", "code", "place", "words", "first").repartition("key").sortWithinPartitions("key", "first", "code")
+    # Only these lines are read again, for all their words.
+    holders = materialize(some.groupBy(F.col("holder.doc_id").alias("holder")).agg(F.collect_set("holder.line").alias("lines")), "promising-documents")
+    words = (docs.select("doc_id", "text").join(holders, F.col("doc_id").eqNullSafe(F.col("holder"))).select("text", "lines")
+             .mapInArrow(_line_words, "code bigint, words binary"))
+    near = (some.join(words, "code").select("key", "code", "place", "words", "first").repartition("key")
+            .sortWithinPartitions("key", "first", "code", "place")
             .mapInArrow(_matched(similarity), f"first {dict(some.dtypes)['first']}"))
     return equal.union(near.select("first.*")).distinct()
 
@@ -355,22 +391,23 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     that share a doc_id lose the lines found repeated in any of them, and rows
     without one stay whole. Other columns stay, but one named n_removed is replaced.
     """
-    gone = repeated_lines(docs, similarity).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_gone"))
-    gone = materialize(gone, "repeated-lines")
-    gone = _small(gone, gone.agg(F.sum(F.size("_gone") + 2)).first()[0] or 0)
-    rows = docs.drop("n_removed").join(gone, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
-    others = [c for c in rows.columns if c not in ("text", "_gone")]
+    doc, lines = W.unused("doc", docs), W.unused("lines", docs)
+    gone = materialize(repeated_lines(docs, similarity).groupBy(F.col("doc_id").alias(doc)).agg(F.collect_set("line").alias(lines)), "repeated-lines")
+    rows = docs.drop("n_removed").join(gone, F.col("doc_id") == F.col(doc), "left").drop(doc)
+    others = [c for c in rows.columns if c not in ("text", lines)]
 
     def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *kept, text, lines = batch.columns
+            *kept, text, gone = batch.columns
             texts, counts = [], []
-            for t, numbers in zip(text.to_pylist(), lines.to_pylist(), strict=True):
+            for t, numbers in zip(text.to_pylist(), gone.to_pylist(), strict=True):
                 out = set(numbers or ())
-                texts.append("\n".join(x for i, x in enumerate(t.split("\n")) if i not in out) if out else t)
-                counts.append(len(out))
+                own = t.split("\n") if t and out else []
+                stay = [x for i, x in enumerate(own) if i not in out]
+                texts.append("\n".join(stay) if own else t)
+                counts.append(len(own) - len(stay))
             yield pa.RecordBatch.from_arrays([*kept, pa.array(texts, pa.string()), pa.array(counts, pa.int64())],
                                              [*others, "text", "n_removed"])
 
     schema = StructType([*(rows.schema[c] for c in others), StructField("text", StringType()), StructField("n_removed", LongType())])
-    return rows.select(*others, "text", "_gone").mapInArrow(shortened, schema).select(*docs.drop("n_removed").columns, "n_removed")
+    return rows.select(*others, "text", lines).mapInArrow(shortened, schema).select(*docs.drop("n_removed").columns, "n_removed")

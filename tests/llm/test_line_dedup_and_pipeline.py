@@ -54,6 +54,20 @@ def test_short_lines_go_too(spark):
     assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()} == {0: texts[0], 1: "x y", 2: "a b c d", 3: ""}
 
 
+def test_lines_from_a_template_stay(spark):
+    docs = spark.range(20000).selectExpr("id as doc_id", "concat('Order number shipped on ', 7000000 + id * 13) as text", "1 as doc", "2 as _doc", "3 as lines")
+    out = line_dedup.remove_repeated_lines(docs)
+    assert out.columns == [*docs.columns, "n_removed"]
+    assert out.where("n_removed > 0 or text not like 'Order%' or doc + _doc + lines <> 6").count() == 0
+    assert out.count() == 20000
+
+
+def test_rows_that_share_an_id_or_have_none(spark):
+    rows = [(1, "a b c\nd e f"), (1, "a b c"), (None, "d e f"), (2, "x\nd e f"), (2, None)]
+    out = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text or "-") for r in out) == [(0, "d e f"), (1, "a b c"), (1, "a b c"), (2, "-"), (2, "x")]
+
+
 def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, tmp_path):
     def text(n=80):
         return " ".join(f"{random.choice(VOCAB)}{random.choice(VOCAB)}" for _ in range(n))
