@@ -38,6 +38,8 @@ KINDS = (
          0.3, "ssn|social|security|tax", 0.5),
 )
 BASE = ("email", "ip", "card", "phone")
+#: Code points of the blocks that a text is cut into, so that looking around a span doesn't read the whole text.
+BLOCK = 256
 #: Code points before and after a span in which context words count, and what they add to the score.
 CONTEXT_CHARS, CONTEXT_SCORE = 40, 0.3
 
@@ -73,6 +75,13 @@ def confirmed(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _cut(blocks: Column, start: Column, size: Column) -> Column:
+    """Up to ``BLOCK`` code points of a text from ``start`` (from 0), given its blocks."""
+    first = F.floor(start / BLOCK).cast("int")
+    two = F.concat(F.coalesce(F.get(blocks, first), F.lit("")), F.coalesce(F.get(blocks, first + 1), F.lit("")))
+    return F.substring(two, start - first * BLOCK + 1, size)
+
+
 def _spans(text: Column, rank: int, kind: Kind) -> Column:
     """Confirmed spans of one kind as an array of (start, rank, end, kind, score)."""
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
@@ -80,11 +89,11 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
     zero = F.struct(F.lit(0).alias("at"), F.array().cast(
         "array<struct<start:int,rank:int,end:int,kind:string,score:double>>").alias("spans"))
 
-    def add(done: Column, pair: Column) -> Column:
+    def add(done: Column, pair: Column, blocks: Column) -> Column:
         start = done["at"] + F.length(pair["gap"])
         end = start + F.length(pair["found"])
         low = F.greatest(start - CONTEXT_CHARS, F.lit(0))
-        near = F.lower(F.concat_ws(" ", F.substring(text, low + 1, start - low), F.substring(text, end + 1, F.lit(CONTEXT_CHARS))))
+        near = F.lower(F.concat_ws(" ", _cut(blocks, low, start - low), _cut(blocks, end, F.lit(CONTEXT_CHARS))))
         score = kind.score + F.when(near.rlike(rf"\b(?:{kind.context})"), CONTEXT_SCORE).otherwise(0.0)
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
                         F.lit(kind.name).alias("kind"), F.least(score, F.lit(1.0)).alias("score"))
@@ -94,8 +103,10 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
 
     pairs = F.zip_with(F.slice(gaps, 1, F.size(found)), found,
                        lambda g, m: F.struct(g.alias("gap"), m.alias("found")))
-    return F.when(text.rlike(kind.hint), F.aggregate(pairs, zero, add, lambda done: done["spans"])).otherwise(
-        zero["spans"])
+    # As the only element of an array, the blocks are cut once a text, not once a span.
+    blocks = F.array(F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{BLOCK}}}"), F.lit(0)))
+    spans = F.transform(blocks, lambda b: F.aggregate(pairs, zero, lambda done, pair: add(done, pair, b), lambda done: done["spans"]))
+    return F.when(text.rlike(kind.hint), spans[0]).otherwise(zero["spans"])
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
