@@ -2,9 +2,10 @@
 
 Each document gets counts over its whole text. Instead of one fixed cutoff per
 signal, the spread of the signal among documents of the same language and
-source decides what is unusual there: every group keeps a mergeable quantile
-sketch per signal, the smaller a group is the more the merged sketch of its
-language (and of the whole table) counts, and a document is rejected when a signal lies far above
+source decides what is unusual there: every group keeps a quantile
+sketch per signal, which counts values in buckets of fixed relative width, so that
+sketches merge to the same result in any order. The smaller a group is the more the
+merged sketch of its language (and of the whole table) counts, and a document is rejected when a signal lies far above
 its group's usual range.
 """
 
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promiseflow.llm import words as W
@@ -35,6 +36,8 @@ SIGNALS = {
 UPPER = {"symbol_share": 0.8, "repeat_line_share": 0.9, "repeat_word_share": 0.9}
 #: How far the usual range reaches above the median, in distances between the median and an outer quantile.
 FENCE = 6.0
+#: Quantiles are right to about one part in so many.
+PRECISION = 100
 #: A group of so many documents counts as much as its language does, and a language of this size as much as the table.
 EVEN_GROUP = 100
 
@@ -87,6 +90,23 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
+def quantile_sketches(rows: DataFrame, names: list[str], by: list[str]) -> DataFrame:
+    """How many values of each signal fall into each bucket, per group; values up to zero share one bucket."""
+    bucket = F.array(*(F.struct(F.lit(s).alias("signal"), F.when(F.col(s) > 0, F.ceil(F.log(F.col(s)) * PRECISION)).alias("bucket")) for s in names))
+    return rows.select(*by, F.explode(bucket).alias("b")).groupBy(*by, "b.signal", "b.bucket").agg(F.count("*").alias("n"))
+
+
+def quantiles(sketches: DataFrame, names: list[str], by: list[str]) -> DataFrame:
+    """Merge sketches into one per group of ``by``; give n and the low, mid and high quantile of every signal."""
+    group = Window.partitionBy(*by, "signal")
+    merged = sketches.groupBy(*by, "signal", "bucket").agg(F.sum("n").alias("n"))
+    ranked = merged.withColumns({"total": F.sum("n").over(group), "upto": F.sum("n").over(group.orderBy(F.col("bucket").asc_nulls_first()))})
+    value = F.coalesce(F.exp((F.col("bucket") - 0.5) / PRECISION), F.lit(0.0))
+    return ranked.groupBy(*by).agg(F.max("total").alias("n"), *(
+        F.min(F.when((F.col("signal") == s) & (F.col("upto") >= q * F.col("total")), value)).alias(f"{s}_{part}")
+        for s in names for part, q in (("low", 0.1), ("mid", 0.5), ("high", UPPER.get(s, 0.9)))))
+
+
 def thresholds(signals: DataFrame, fence: float = FENCE, even: int = EVEN_GROUP) -> DataFrame:
     """Highest usual value of every signal per language and source, from quantile sketches that merge.
 
@@ -96,18 +116,14 @@ def thresholds(signals: DataFrame, fence: float = FENCE, even: int = EVEN_GROUP)
     For the signals in ``UPPER`` it is the distance to their upper quantile.
     """
     names = list(SIGNALS)
-    by_source = signals.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *(F.kll_sketch_agg_double(s).alias(s) for s in names))
-    by_source = materialize(by_source, "quality-sketches")
-    by_lang = by_source.groupBy("lang").agg(
-        F.sum("n").alias("n_lang"), *(F.kll_merge_agg_double(s).alias(f"{s}_lang") for s in names))
-    whole = by_source.agg(*(F.kll_merge_agg_double(s).alias(f"{s}_all") for s in names))
-    joined = (by_source.alias("s").join(by_lang.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
-              .select("s.*", *(c for c in by_lang.columns if c != "lang")).join(whole))
-
-    def blended(signal: str, q: float) -> Column:
-        own, lang, table = (F.kll_sketch_get_quantile_double(signal + x, F.lit(q)) for x in ("", "_lang", "_all"))
-        return mixed(F.col("n"), own, mixed(F.col("n_lang"), lang, table))
+    sketches = materialize(quantile_sketches(signals, names, ["lang", "source"]), "quality-sketches")
+    by_source, by_lang = quantiles(sketches, names, ["lang", "source"]), quantiles(sketches, names, ["lang"])
+    joined = (by_source.alias("own").join(by_lang.alias("lang"), F.col("own.lang").eqNullSafe(F.col("lang.lang")))
+              .join(quantiles(sketches, names, []).alias("table")))
+
+    def blended(signal: str, part: str) -> Column:
+        own, lang, table = (F.col(f"{x}.{signal}_{part}") for x in ("own", "lang", "table"))
+        return mixed(F.col("own.n"), own, mixed(F.col("lang.n"), lang, table))
 
     def mixed(n: Column, own: Column, wider: Column) -> Column:
         # By the square of the size, so that a large group is judged almost by itself.
@@ -116,11 +132,11 @@ def thresholds(signals: DataFrame, fence: float = FENCE, even: int = EVEN_GROUP)
 
     ranges = []
     for s in names:
-        low, mid, high = (blended(s, q) for q in (0.1, 0.5, UPPER.get(s, 0.9)))
+        low, mid, high = (blended(s, part) for part in ("low", "mid", "high"))
         spread = high - mid if s in UPPER else F.least(mid - low, high - mid)
         reach = F.greatest(fence * spread, F.lit(SIGNALS[s][1]))
         ranges.append((mid + reach).alias(f"{s}_high"))
-    return joined.select("lang", "source", *ranges)
+    return joined.select("own.lang", "own.source", *ranges)
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
