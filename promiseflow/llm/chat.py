@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from promiseflow.session import ship_package
 
 BEGIN, END = "<|im_start|>", "<|im_end|>"
+#: Code points of formatted text that a task holds before it sends them on.
+HELD = 4 << 20
 #: Control strings of this and other common templates, after their first character.
 _TAILS = r"\|im_start\|>|\|im_end\|>|\|endoftext\|>|/?s>|/?INST\]"
 _CONTROL = re.compile(rf"([<\[]\\*)({_TAILS})")
@@ -67,6 +69,7 @@ def chat_examples(turns: DataFrame) -> DataFrame:
         now, context, number, open_turns = (), "", 0, False
         for batch in batches:
             rows: list[tuple] = []
+            held = 0
             for conv, role, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if now != (conv,):
                     if open_turns:
@@ -81,13 +84,16 @@ def chat_examples(turns: DataFrame) -> DataFrame:
                 if not open_turns:
                     rows.append((conv, number, context, start, stop))
                     number += 1
-            yield from _batch(rows)
+                    held += len(context)
+                if held > HELD:
+                    yield as_batch(rows)
+                    rows, held = [], 0
+            yield as_batch(rows)
         if open_turns:
-            yield from _batch([(*now, number, context, None, None)])
+            yield as_batch([(*now, number, context, None, None)])
 
-    def _batch(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
-        for at in range(0, len(rows), 1000):
-            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows[at:at + 1000]], schema)
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
 
     schema = pa.schema([("conv_id", pa.int64() if kind == "bigint" else pa.int32() if kind == "int" else pa.string()),
                         ("example", pa.int64()), ("text", pa.string()), ("loss_start", pa.int64()), ("loss_end", pa.int64())])

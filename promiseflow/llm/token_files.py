@@ -2,7 +2,7 @@
 
 Documents are tokenised, closed with an end id and packed, in ascending doc_id
 order, into sequences of one length. Each file is an Arrow IPC file whose
-batches hold two fixed-size-list columns, the ids and a mask that is false on
+batches hold two fixed-size-list columns, the ids and a mask of bytes that is 0 on
 padding, so any sequence is found by its number without copying or parsing. A
 smaller Arrow file beside it names the documents and where each one starts.
 """
@@ -68,7 +68,7 @@ class _SequenceFile:
 
     def __init__(self, path: str, kind: np.dtype, length: int) -> None:
         self.kind, self.length, self.rest, self.tokens = kind, length, b"", 0
-        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.bool_(), length))])
+        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.uint8(), length))])
         self.files, self.path = fs.FileSystem.from_uri(path)
         self.files.create_dir(os.path.dirname(self.path), recursive=True)
         self.out = self.files.open_output_stream(self.path)
@@ -85,8 +85,8 @@ class _SequenceFile:
         self.rest = self.rest[start:]
 
     def _write(self, ids: np.ndarray, padding: int = 0) -> None:
-        mask = np.ones(len(ids), bool)
-        mask[len(ids) - padding:] = False
+        mask = np.ones(len(ids), np.uint8)
+        mask[len(ids) - padding:] = 0
         columns = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (ids, mask)]
         self.writer.write_batch(pa.RecordBatch.from_arrays(columns, schema=self.schema))
 
@@ -149,10 +149,10 @@ def _open(path: str) -> pa.ipc.RecordBatchFileReader:
 
 
 def sequence(path: str, number: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and mask of one sequence of a file, by its number."""
+    """Ids and mask of one sequence of a file, by its number; both are views of the file, not copies."""
     reader = _open(path)
     ids, mask = reader.get_batch(number // BATCH).columns
-    return ids[number % BATCH].values.to_numpy(), mask[number % BATCH].values.to_numpy(zero_copy_only=False)
+    return ids[number % BATCH].values.to_numpy(), mask[number % BATCH].values.to_numpy().view(bool)
 
 
 def read_documents(files: DataFrame, doc_id: str = "bigint") -> DataFrame:
