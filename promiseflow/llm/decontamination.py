@@ -153,5 +153,6 @@ def find_leaks(docs: DataFrame, items: DataFrame, budget: float = BUDGET) -> Dat
 
 def remove_leaks(docs: DataFrame, items: DataFrame, budget: float = BUDGET) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    leaks = find_leaks(docs, items, budget).select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(leaks, docs["doc_id"] == leaks["leaked"], "left_anti")
+    leaked = W.unused("leaked", docs)
+    leaks = find_leaks(docs, items, budget).select(F.col("doc_id").alias(leaked)).distinct()
+    return docs.join(leaks, docs["doc_id"] == leaks[leaked], "left_anti")

@@ -81,3 +81,18 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, tmp_path):
     out = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert set(range(40)) <= out
     assert not out & {42, 43, 44, 45} and len(out & {40, 41}) <= 1  # copies lose their only line; one empty text may stay
+
+
+def test_stages_take_odd_rows_and_columns_of_any_name(spark, tmp_path):
+    long = " ".join(random.choice(VOCAB) + random.choice(VOCAB) for _ in range(20000))
+    texts = [None, "", "x", long, " ".join(random.choice(VOCAB) + random.choice(VOCAB) for _ in range(80))]
+    extra = ["rejected", "later", "leaked", "doc", "lines", "host", "component_id", "code", "first"]
+    rows = [(i, t, None, None, None, *extra) for i, t in enumerate([*texts, texts[4]])] + [(None, texts[4], "en", "s", 5, *extra)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, n_chars long, {', '.join(f'{c} string' for c in extra)}")
+    spark.createDataFrame([(0, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, str(tmp_path))
+        assert out.columns == docs.columns
+        kept = out.collect()
+        assert {3, 4} <= {r.doc_id for r in kept} and all([r[c] for c in extra] == extra for r in kept)
+        assert stage(spark, docs.where("false"), str(tmp_path)).count() == 0

@@ -130,3 +130,26 @@ def test_context_counts_on_both_sides_and_across_a_list(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: [(s.start, s.end) for s in r.pii if s.kind == "national_id"] for r in pii.find_personal_data(docs).collect()}
     assert found == {0: [(4, 15), (17, 28)], 1: [(0, 11)], 2: []}
+
+
+def test_quantiles_are_close_to_exact_ones_in_any_order(spark):
+    values = [0.0] * 300 + [random.lognormvariate(0, 3) for _ in range(1700)]
+    found = []
+    for parts in (1, 7):
+        rows = spark.createDataFrame([("g", v) for v in values], "g string, x double").repartition(parts)
+        sketches = quality_rules.quantile_sketches(rows, ["x"], ["g"])
+        found.append(quality_rules.quantiles(sketches, ["x"], []).first())
+        random.shuffle(values)
+    assert found[0] == found[1] and found[0].n == 2000
+    values.sort()
+    assert found[0].x_low == 0
+    for got, exact in ((found[0].x_mid, values[999]), (found[0].x_high, values[1799])):
+        assert abs(got / exact - 1) < 0.01
+
+
+def test_context_counts_wherever_a_span_stands(spark):
+    # Identity numbers made up for the test.
+    rows = [(n, "é" * n + " SSN 123-45-6789 and " + "x" * n + " 987-65-4321 (tax)") for n in range(0, 600, 7)]
+    out = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for r in out:
+        assert [r.text[s.start:s.end] for s in r.pii] == ["123-45-6789", "987-65-4321"]
