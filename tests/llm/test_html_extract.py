@@ -46,3 +46,25 @@ def test_long_and_broken_pages_end(spark):
     out = H.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert out.count() == len(pages)
     assert H.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_template_text_of_a_host_goes(spark):
+    page = '<body><div class="{}">Welcome to our paper</div><div class="{}"><p>Story {}</p><h2>More</h2><p>end</p></div><div class="{}">Printed in Town</div></body>'
+    rows = [(i, f"http://{host}.example/{i}", page.format(a, b, i, c), "kept", "too")
+            for host, a, b, c in (("named", "top", "content", "bottom"), ("plain", "x", "y", "z")) for i in range(30)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, host string, wrapper string").repartition(5)
+    out = H.extract_main_text(pages).collect()
+    assert {(r.page_id, r.text, r.host, r.wrapper) for r in out} == {(i, f"Story {i}\nMore\nend", "kept", "too") for i in range(30)}
+    # A page alone can't tell its template: the pages of the host decide.
+    alone = rows[-1][2]
+    assert H.main_text(alone, H.article_slots(H.page_wrapper(alone))) == "Welcome to our paper\nStory 29\nMore\nend\nPrinted in Town"
+
+
+def test_copies_of_one_page_are_no_template(spark):
+    rows = [(i, "http://h.example/", "<div class=a>one</div><p>two</p>") for i in range(20)]
+    assert {r.text for r in H.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()} == {"one\ntwo"}
+
+
+def test_inline_adverts_go():
+    page = '<article><p>a <span class="ad">buy <b>now</b></span>b <a class="shadow">c</a> <i class=sponsored>x</p><p>d</p></article>'
+    assert H.main_text(page, H.article_slots(H.page_wrapper(page))) == "a b c\nd"
