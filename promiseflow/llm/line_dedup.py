@@ -22,6 +22,8 @@ from promiseflow.session import materialize, ship_package
 SIMILARITY = 0.8
 #: Cells that count words by hash, in this many chunks: 16 MB at any corpus size.
 CELLS, CHUNKS = 1 << 24, 64
+#: Lists of lines of up to so many numbers are broadcast, some 30 MB; longer ones are joined by a shuffle.
+SMALL = 2_000_000
 #: What a set leaves under each word of its prefix: its code and size, the word's place in it, and a sketch of it.
 MEMBER = np.dtype([("code", "<i8"), ("sketch", "<u8", 2), ("place", "<u4"), ("size", "<u4")])
 #: Sets are dealt in groups of about so many prefix words, so that each word is sent once a group.
@@ -363,6 +365,13 @@ def _matched(similarity: float):
     return matched
 
 
+def _lines_by_document(lines: DataFrame, doc: str, name: str) -> DataFrame:
+    """Gather doc_id and line into one list per document; marked to be broadcast if the lists are short in all."""
+    lists = materialize(lines.groupBy(F.col("doc_id").alias(doc)).agg(F.collect_set(F.col("line").cast("int")).alias(name)), "line-lists")
+    numbers = lists.agg(F.sum(F.size(name) + 3)).first()[0] or 0
+    return F.broadcast(lists) if numbers <= SMALL else lists
+
+
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """doc_id and line (from 0) of every line that an earlier one matches; order is by doc_id, then line."""
     ship_package(docs.sparkSession)
@@ -375,7 +384,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     some = dealt.repartition("key").sortWithinPartitions("key").mapInArrow(_promising(similarity), "key bigint, code bigint, place bigint")
     some = materialize(some.join(first.drop("n"), "code"), "promising-lines")
     # Only these lines are read again, for all their words.
-    holders = materialize(some.groupBy(F.col("holder.doc_id").alias("holder")).agg(F.collect_set("holder.line").alias("lines")), "promising-documents")
+    holders = _lines_by_document(some.select("holder.*"), "holder", "lines")
     words = (docs.select("doc_id", "text").join(holders, F.col("doc_id").eqNullSafe(F.col("holder"))).select("text", "lines")
              .mapInArrow(_line_words, "code bigint, words binary"))
     near = (some.join(words, "code").select("key", "code", "place", "words", "first").repartition("key")
@@ -392,7 +401,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     without one stay whole. Other columns stay, but one named n_removed is replaced.
     """
     doc, lines = W.unused("doc", docs), W.unused("lines", docs)
-    gone = materialize(repeated_lines(docs, similarity).groupBy(F.col("doc_id").alias(doc)).agg(F.collect_set("line").alias(lines)), "repeated-lines")
+    gone = _lines_by_document(repeated_lines(docs, similarity), doc, lines)
     rows = docs.drop("n_removed").join(gone, F.col("doc_id") == F.col(doc), "left").drop(doc)
     others = [c for c in rows.columns if c not in ("text", lines)]
 
