@@ -126,3 +126,11 @@ def test_load_rows_are_shuffled_once(spark):
     plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
     # Only the load rows have a request date; totals and splits are shuffled without it.
     assert sum("Exchange" in above and "cr_duedate" in below for above, below in zip(plan, plan[1:])) == 1
+
+
+def test_rows_carry_no_list_of_their_queue_splits(spark):
+    rows = spark.range(3000).select((F.col("id") % 3).alias("ccr_id"), F.col("id").alias("seq"))
+    ranged = split_queues(rows, ["ccr_id"], [F.col("seq")], 20)
+    assert "Join" not in ranged._jdf.queryExecution().optimizedPlan().toString()
+    ends = ranged.groupBy("ccr_id", "_range").agg(F.min("seq").alias("first"), F.max("seq").alias("last")).orderBy("ccr_id", "_range").collect()
+    assert len(ends) > 60 and all(a.ccr_id < b.ccr_id or a.last < b.first for a, b in zip(ends, ends[1:]))
