@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from promiseflow.operators.queue import (queue_order, running_fol, running_fol_by_order, running_fol_from_zero,
                                          split_queues)
+from promiseflow.session import configure
 
 SCHEMA = ("ccr_id long, ccr_code string, order_id string, item_id string, seq long, orderload_on_ccr double, "
           "cr_duedate date, plant_code string, residual_buffer double")
@@ -134,3 +135,9 @@ def test_rows_carry_no_list_of_their_queue_splits(spark):
     assert "Join" not in ranged._jdf.queryExecution().optimizedPlan().toString()
     ends = ranged.groupBy("ccr_id", "_range").agg(F.min("seq").alias("first"), F.max("seq").alias("last")).orderBy("ccr_id", "_range").collect()
     assert len(ends) > 60 and all(a.ccr_id < b.ccr_id or a.last < b.first for a, b in zip(ends, ends[1:]))
+
+
+def test_tasks_stay_small_when_tables_grow(spark):
+    configure(spark)
+    dealt = spark.range(10_000_000).select(F.xxhash64("id").alias("order_id")).repartition("order_id")
+    assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1_200_000
