@@ -141,3 +141,13 @@ def test_tasks_stay_small_when_tables_grow(spark):
     configure(spark)
     dealt = spark.range(10_000_000).select(F.xxhash64("id").alias("order_id")).repartition("order_id")
     assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1_200_000
+
+
+def test_large_files_are_read_in_pieces(spark, tmp_path):
+    configure(spark)
+    spark.range(6_000_000).select(F.xxhash64("id").alias("order_id")).coalesce(1).write.parquet(f"{tmp_path}/rows")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")  # as if the tables were large for the cores
+    try:
+        assert spark.read.parquet(f"{tmp_path}/rows").rdd.getNumPartitions() >= 3
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
