@@ -2,8 +2,11 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 import corpus_pipeline
-from promiseflow.llm import line_dedup
+from promiseflow.llm import line_dedup, words
 
 random.seed(2)
 VOCAB = [f"{a}{b}{c}" for a in "bcdfghjklm" for b in "aeiou" for c in ("", "n", "r", "É")]
@@ -39,6 +42,32 @@ def brute_force(docs):
     return kept
 
 
+def test_equal_words_have_equal_codes_wherever_they_stand():
+    texts = ["", None, "a", "a\x0bb é", " end", "x" * 100_000 + " a", "a b " * 30_000, "w" * 40_000 + " " + "v" * 70_000 + " u", "x" * 100_000]
+    found = words.find_words(*words.text_bytes(pa.array(texts, pa.string())))
+    split = [(i, w) for i, t in enumerate(texts) for w in (t or "").split()]
+    assert found.row.tolist() == [i for i, _ in split]
+    number = {w: i for i, w in enumerate(dict.fromkeys(w for _, w in split))}
+    pairs = set(zip(found.code.tolist(), (number[w] for _, w in split), strict=True))
+    assert len(pairs) == len(number) == len({code for code, _ in pairs})
+
+
+def test_sets_with_a_possible_partner_are_the_same_in_small_and_large_buckets():
+    random_sets = np.random.default_rng(5)
+    for count in (3, 12, 60, 400):
+        size = np.sort(random_sets.integers(3, 20, count))
+        key, place = np.zeros(count, np.int64), random_sets.integers(0, 3, count)
+        order = np.lexsort((place, size))
+        sketch = np.uint64(1) << random_sets.integers(0, 64, (count, 2)).astype(np.uint64)
+        rows = line_dedup._Rows(key, place[order], size[order], sketch, 0.8)
+        keep = np.zeros(count, bool)
+        rows.find(keep, larger=False)
+        rows.find(keep, larger=True)
+        a, b = np.triu_indices(count, 1)
+        near = rows.may_match(a, b)
+        assert set(np.flatnonzero(keep)) == {*a[near], *b[near]}
+
+
 def test_later_matches_go(spark):
     texts = made_up_documents()
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id int, text string, line int").repartition(6)
