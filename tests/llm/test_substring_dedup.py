@@ -97,8 +97,9 @@ def similar(a, b):
 
 def test_recall_against_trying_all_passages(spark):
     # Made-up texts that share passages with words changed, put in or left out at one to three places.
+    random.seed(4)
     line, docs = text(20), []
-    for _ in range(30):
+    for _ in range(40):
         passage = text(random.randint(46, 75))
         for _ in range(random.randint(1, 4)):
             changed = list(passage)
