@@ -61,6 +61,27 @@ def test_token_files_hold_all_ids_in_order(spark, docs):
     assert list(ids[mask]) == every[64:128][:first.tokens - 64]
 
 
+def test_words_are_asked_once_whatever_their_case_and_marks(monkeypatch):
+    class Asked:
+        def encode_batch_fast(self, texts, **how):
+            asked.extend(w for t in texts for w in t.split())
+            return plain.encode_batch_fast(texts, **how)
+
+    encoder, asked = token_files.WordEncoder(WORDS), []
+    plain, encoder.tokenizer = encoder.tokenizer, Asked()
+    monkeypatch.setattr(token_files, "REMEMBERED", 100)
+    # Words made up for the test: Latin and other letters with marks in, before and behind them.
+    letters, marks = "abstETÄßéÿ", ["", ".", ",", "'s", "'", "--", "&&&", "1", "é", "\u0301", "µ", "İ", "Σ"]
+    for _ in range(30):
+        words = ["".join(random.choices(letters, k=random.randint(0, 6))) + random.choice(marks) + random.choice(marks) for _ in range(60)]
+        text = " ".join(words)
+        assert encoder.encode([text]) == [np.array(plain.encode(text, add_special_tokens=False).ids, encoder.kind).tobytes()]
+    asked.clear()
+    encoder.encode(["Zebrastreifen zebrastreifen, ZEBRASTREIFEN."])
+    encoder.encode(["zebraStreifen... Zebrastreifen!"])
+    assert [w for w in asked if w.isalpha()] == ["zebrastreifen"]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     files = token_files.write_token_files(none, WORDS, "file:///tmp/unused", 1)
