@@ -80,6 +80,13 @@ def test_planted_passages_are_found_and_clean_texts_left_alone(spark):
     assert not S.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count()
 
 
+def test_link_is_found_between_others_that_only_share_a_line(spark):
+    # Made-up texts: all hold a line; the second and fourth go on alike but for one word.
+    line, rest = text(29), text(20)
+    docs = [text(40) + line + (text(1) + rest if i in (1, 3) else []) + text(40) for i in range(6)]
+    assert {(r.doc_id, r.match_id) for r in found(spark, docs)} == {(3, 1)}
+
+
 def similar(a, b):
     """Whether some 46 tokens of ``a`` are at least 0.8 similar to a run of about as many of ``b``, by trying all."""
     a, b = ([tuple(x[i:i + 5]) for i in range(len(x) - 4)] for x in (a, b))
